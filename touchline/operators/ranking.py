@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.sources.store import materialize
+
 
 def _shuffle_partitions(df: DataFrame) -> int:
     try:
@@ -65,7 +67,9 @@ def prefix_counts(counts: DataFrame, group_cols: Sequence[str], value_col: str,
             carry = int(less[-1] + cnt.iloc[-1])
             yield pdf.assign(_local_less=less.astype(np.int64))
 
-    local = ranged.mapInPandas(local_prefix, out_schema)
+    # Materialised so that the offsets and the rows they are joined back to
+    # come from one and the same range partitioning.
+    local = materialize(ranged.mapInPandas(local_prefix, out_schema))
 
     # One row per (partition, group) that the partition touches: at most
     # partitions + groups rows, so this side is always small.

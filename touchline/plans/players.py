@@ -15,6 +15,7 @@ from touchline.operators.aggregate import latest_per_key, spec_rollup, table_sca
 from touchline.operators.ranking import (
     best_per_group, rank_dimension, top_k, top_n_per_group, within_group_percentiles,
 )
+from touchline.sources.store import materialize
 from touchline.sources.tables import (
     MATCH_COUNTS, MATCH_IDENTITY, MATCH_RATES, MATCH_SUMMABLE_DOUBLES, MATCH_SUPPLIED_TOTALS,
     read_table,
@@ -145,7 +146,9 @@ def value_scores(players: DataFrame) -> DataFrame:
 
 
 def scored_players(spark: SparkSession, base: str) -> DataFrame:
-    return value_scores(players_with_rates(spark, base))
+    """Rated players with scores.  The player table feeds several branches of the
+    scoring plan, so it is materialised once instead of re-aggregated per branch."""
+    return value_scores(materialize(players_with_rates(spark, base)))
 
 
 # ------------------------------------------------------------------ queries
