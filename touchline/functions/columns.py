@@ -63,14 +63,14 @@ def weighted_sum(weights: Mapping[str, float] | Iterable[tuple[str | Column, flo
 
 def year_from_text(c: str | Column, century: int = 1900) -> Column:
     """The integer after the last ``/`` of a date text; two-digit years get ``century``."""
-    y = F.try_cast(F.trim(F.substring_index(col_of(c), "/", -1)), "int")
+    y = F.trim(F.substring_index(col_of(c), "/", -1)).try_cast("int")
     return F.when(y < 100, y + F.lit(century)).otherwise(y)
 
 
 def clean_number(c: str | Column) -> Column:
     """Digits grouped with commas (and padded with spaces) as a long; NULL if unparseable."""
     s = F.trim(F.regexp_replace(col_of(c), ",", ""))
-    return F.try_cast(F.when(s == "", None).otherwise(s), "long")
+    return F.when(s == "", None).otherwise(s).try_cast("long")
 
 
 def band_factor(age: str | Column) -> Column:

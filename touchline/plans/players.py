@@ -533,17 +533,20 @@ SELECT player_id, minutes_played, """ + ", ".join(PER90) + """, cards_p90 FROM r
 _TEAM_SUMS = ", ".join(f"coalesce(sum({c}), 0) AS {c}" for c in TEAM_TOTAL_STATS)
 _TEAM_MEANS = ", ".join(f"avg({c}) AS {c}" for c in TEAM_TOTAL_STATS)
 
-TEAM_TOTALS_SQL = "WITH " + CURRENT_ROWS_SQL + """
+TEAM_TOTALS_BODY_SQL = """
 SELECT team, """ + _TEAM_SUMS + """,
        avg(pass_accuracy) AS avg_pass_accuracy, avg(save_percentage) AS avg_save_percentage
 FROM cur WHERE team IS NOT NULL GROUP BY team"""
 
-TEAM_RATES_SQL = "WITH " + CURRENT_ROWS_SQL + """
+TEAM_RATES_BODY_SQL = """
 SELECT team, """ + _TEAM_MEANS + """,
        avg(pass_accuracy) AS avg_pass_accuracy, avg(save_percentage) AS avg_save_percentage,
        avg(market_value_eur) AS avg_market_value_eur
 FROM cur WHERE team IS NOT NULL GROUP BY team"""
 
+TEAM_TOTALS_SQL = "WITH " + CURRENT_ROWS_SQL + TEAM_TOTALS_BODY_SQL
+TEAM_RATES_SQL = "WITH " + CURRENT_ROWS_SQL + TEAM_RATES_BODY_SQL
+
 TEAM_TABLE_CTE_SQL = PLAYER_ROLLUP_CTE_SQL + """,
 team_table AS (
   SELECT team, count(*) AS squad_size, avg(age) AS avg_age,
