@@ -90,7 +90,9 @@ def label_concat(a: str | Column, b: str | Column) -> Column:
 
 
 def _fixed(v: Column, digits: int) -> Column:
-    return F.format_string(f"%.{digits}f", v)
+    """Fixed-point text; the value is rounded half to even first so the text never
+    depends on how a formatter breaks ties."""
+    return F.format_string(f"%.{digits}f", round_even(v, digits))
 
 
 def money_label(c: str | Column) -> Column:

@@ -74,7 +74,7 @@ def committed_path(spark: SparkSession, root: str, name: str, version: str) -> s
 
 
 def publish(df: DataFrame, root: str, name: str, version: str, fmt: str = "parquet",
-            **options: str) -> str:
+            partition_by: list[str] | None = None, **options: str) -> str:
     """Write ``df`` as table ``name`` for input ``version`` unless already committed.
 
     Returns the folder holding the committed table.
@@ -84,7 +84,10 @@ def publish(df: DataFrame, root: str, name: str, version: str, fmt: str = "parqu
     if done:
         return done
     target = f"{root}/{name}/v={version}/attempt={uuid.uuid4().hex[:12]}"
-    df.write.format(fmt).options(**options).mode("errorifexists").save(target)
+    writer = df.write.format(fmt).options(**options).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(target)
     return target
 
 
