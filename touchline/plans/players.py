@@ -30,14 +30,14 @@ def clean_match_rows(raw: DataFrame) -> DataFrame:
     return raw.select(*[nan_to_null(c).alias(c) if c in doubles else F.col(c) for c in raw.columns])
 
 
-def current_match_rows(raw: DataFrame) -> DataFrame:
+def current_match_rows(raw: DataFrame, clean: bool = True) -> DataFrame:
     """One row per ``(player_id, match_id)``: the delivery with the latest ``ingested_at``.
 
     Exact repeats collapse because only one row per key survives; a remaining
     tie on ``ingested_at`` is broken by a hash of the whole row so the choice
-    does not depend on partitioning.
+    does not depend on partitioning.  ``clean`` turns floating NaN into NULL.
     """
-    rows = clean_match_rows(raw)
+    rows = clean_match_rows(raw) if clean else raw
     return latest_per_key(rows, ["player_id", "match_id"],
                           [F.col("ingested_at").desc(), F.xxhash64(*rows.columns).desc()])
 

@@ -65,10 +65,11 @@ def input_version(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:16]
 
 
-def committed_path(spark: SparkSession, root: str, name: str, version: str) -> str | None:
+def committed_path(spark: SparkSession, root: str, name: str, version: str,
+                   marker: str = "_SUCCESS") -> str | None:
     """The committed attempt folder of ``name`` at ``version``, if any."""
     for attempt in list_dirs(spark, f"{root}/{name}/v={version}"):
-        if path_exists(spark, f"{attempt}/_SUCCESS"):
+        if path_exists(spark, f"{attempt}/{marker}"):
             return attempt
     return None
 
