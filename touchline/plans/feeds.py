@@ -8,6 +8,8 @@ resolved with ``filter`` + ``try_element_at`` (the last one wins).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,13 +37,16 @@ def current_payloads(spark: SparkSession, base: str) -> DataFrame:
 # -------------------------------------------------------------- flatteners
 
 
-def flatten_teams(current: DataFrame) -> DataFrame:
-    """One row per team of the first sport's first league; colour and logo default to ''."""
+def flatten_teams(current: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per team of the first sport's first league; colour and logo default to ''.
+
+    ``keep`` names payload columns carried onto every row (a payload id, say).
+    """
     teams = parse_body(current, "teams").select(
-        "league_id", F.explode(F.col("doc.sports")[0]["leagues"][0]["teams"]).alias("t"))
+        *keep, "league_id", F.explode(F.col("doc.sports")[0]["leagues"][0]["teams"]).alias("t"))
     t = F.col("t.team")
     return teams.select(
-        "league_id", t["id"].alias("team_id"), t["abbreviation"].alias("abbreviation"),
+        *keep, "league_id", t["id"].alias("team_id"), t["abbreviation"].alias("abbreviation"),
         t["displayName"].alias("display_name"), t["shortDisplayName"].alias("short_name"),
         t["location"].alias("location"), t["name"].alias("nickname"),
         F.coalesce(t["color"], F.lit("")).alias("color"),
@@ -57,26 +62,26 @@ def stat_value(stats: Column, name: str) -> Column:
     return F.try_element_at(F.filter(stats, lambda s: s["name"] == F.lit(name)), F.lit(-1))["value"]
 
 
-def flatten_standings(current: DataFrame) -> DataFrame:
+def flatten_standings(current: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Conference → division → entry, with the named stats as columns."""
-    conf = parse_body(current, "standings").select("league_id", F.explode("doc.children").alias("c"))
-    div = conf.select("league_id", F.col("c.name").alias("conference"), F.explode("c.children").alias("d"))
-    ent = div.select("league_id", "conference", F.col("d.name").alias("division"),
+    conf = parse_body(current, "standings").select(*keep, "league_id", F.explode("doc.children").alias("c"))
+    div = conf.select(*keep, "league_id", F.col("c.name").alias("conference"), F.explode("c.children").alias("d"))
+    ent = div.select(*keep, "league_id", "conference", F.col("d.name").alias("division"),
                      F.explode("d.standings.entries").alias("e"))
     stats = F.col("e.stats")
     cols = {k: F.coalesce(stat_value(stats, src), F.lit(0.0)).alias(k) for k, src in STAT_COLUMNS.items()}
-    return ent.select("league_id", F.col("e.team.id").alias("team_id"), F.col("e.team.abbreviation").alias("team_abbr"),
+    return ent.select(*keep, "league_id", F.col("e.team.id").alias("team_id"), F.col("e.team.abbreviation").alias("team_abbr"),
                       "conference", "division", *cols.values(), stat_value(stats, "streak").alias("streak"))
 
 
-def flatten_rosters(current: DataFrame) -> DataFrame:
+def flatten_rosters(current: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per athlete of every group, tagged with the requested team."""
     groups = parse_body(current, "roster").select(
-        F.col("request_team_id").alias("team_id"), F.explode("doc.athletes").alias("g"))
-    items = groups.select("team_id", F.explode("g.items").alias("a"))
+        *keep, F.col("request_team_id").alias("team_id"), F.explode("doc.athletes").alias("g"))
+    items = groups.select(*keep, "team_id", F.explode("g.items").alias("a"))
     a = F.col("a")
     return items.select(
-        a["id"].alias("player_id"), "team_id", F.coalesce(a["fullName"], F.lit("")).alias("full_name"),
+        *keep, a["id"].alias("player_id"), "team_id", F.coalesce(a["fullName"], F.lit("")).alias("full_name"),
         F.coalesce(a["position"]["abbreviation"], F.lit("")).alias("position"),
         F.coalesce(a["jersey"], F.lit("")).alias("jersey"), a["age"].alias("age"),
         a["experience"]["years"].alias("experience"),
