@@ -59,3 +59,29 @@ def test_approx_quartiles_within_rank_error(spark, sf001):
         for q, got in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_budget_variance_spot_values(spark):
+    import decimal
+    D = decimal.Decimal
+    deps = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "department_id int, department_name string")
+    budgets = spark.createDataFrame(
+        [(1, D("980000.00"), D("1042300.00")), (2, D("1850000.00"), D("1779600.00")), (3, D("0.00"), D("5.00"))],
+        "department_id int, budgeted_amount decimal(14,2), actual_amount decimal(14,2)")
+    got = {r.department_name: (r.variance_amount, r.variance_pct)
+           for r in E.budget_variance_from(budgets, deps).collect()}
+    assert got == {"A": (D("62300.00"), D("6.36")), "B": (D("-70400.00"), D("-3.81")), "C": (D("5.00"), None)}
+
+
+def test_staffing_cost_is_exact_and_per_crew(spark):
+    import decimal
+    D = decimal.Decimal
+    deps = spark.createDataFrame([(1, "Security"), (2, "Catering")], "department_id int, department_name string")
+    vendors = spark.createDataFrame([(7, "V")], "vendor_id int, vendor_name string")
+    staffing = spark.createDataFrame(
+        [(1, 1, 7, 12, D("8.50"), D("24.75")), (2, 2, 7, 3, D("4.25"), D("19.99")), (3, 1, 9, 1, D("1.00"), D("1.00"))],
+        "staffing_id long, department_id int, vendor_id int, workers_scheduled int, hours_per_worker decimal(5,2), "
+        "hourly_rate decimal(8,2)")
+    rows = E.staffing_cost_from(staffing, deps, vendors).collect()
+    assert [r.department_name for r in rows] == ["Catering", "Security"]
+    assert rows[1].total_cost == D("2524.5000") and rows[0].total_cost == D("254.8725")

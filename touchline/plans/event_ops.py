@@ -132,6 +132,32 @@ def gate_hour_profile(spark: SparkSession, base: str) -> DataFrame:
     return gate_hour_profile_from(gate_waits(spark, base))
 
 
+def staffing_cost_from(staffing: DataFrame, departments: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Crew cost rows (workers × hours × rate, exact decimal) with department and vendor names.
+
+    One row per crew, not a total; ordered by department name.
+    """
+    cost = (F.col("workers_scheduled").cast("decimal(10,0)") * F.col("hours_per_worker")
+            * F.col("hourly_rate")).cast("decimal(25,4)")
+    rows = (staffing.join(departments.select("department_id", "department_name"), "department_id", "inner")
+            .join(vendors.select("vendor_id", "vendor_name"), "vendor_id", "inner"))
+    return rows.select("staffing_id", "department_name", "vendor_name", "workers_scheduled", "hours_per_worker",
+                       "hourly_rate", cost.alias("total_cost")).orderBy("department_name", "staffing_id")
+
+
+def budget_variance_from(budgets: DataFrame, departments: DataFrame) -> DataFrame:
+    """Budget against actual per department: variance and variance percent to two decimals.
+
+    The percent follows SQL decimal rounding (half away from zero); a zero
+    budget gives NULL rather than an error.
+    """
+    variance = (F.col("actual_amount") - F.col("budgeted_amount")).cast("decimal(15,2)")
+    pct = F.try_divide(variance * F.lit(100).cast("decimal(3,0)"), F.col("budgeted_amount")).cast("decimal(12,2)")
+    return (budgets.join(departments.select("department_id", "department_name"), "department_id", "inner")
+            .select("department_name", "budgeted_amount", "actual_amount", variance.alias("variance_amount"),
+                    pct.alias("variance_pct")))
+
+
 # --------------------------------------------------------------------- audits
 
 
