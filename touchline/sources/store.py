@@ -89,7 +89,7 @@ def publish(df: DataFrame, root: str, name: str, version: str, fmt: str = "parqu
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
-    return target
+    return committed_path(spark, root, name, version)
 
 
 def read_published(spark: SparkSession, root: str, name: str, version: str, fmt: str = "parquet",
