@@ -30,16 +30,24 @@ def clean_match_rows(raw: DataFrame) -> DataFrame:
     return raw.select(*[nan_to_null(c).alias(c) if c in doubles else F.col(c) for c in raw.columns])
 
 
+# Deliveries of one match with the same ingested_at are ordered by these
+# (the fields corrections change), so the choice never depends on partitioning
+# while a query still reads only the columns it needs.
+DELIVERY_TIEBREAK = ["minutes_played", "goals", "market_value_eur"]
+
+
+def delivery_order() -> list[Column]:
+    return [F.col("ingested_at").desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in DELIVERY_TIEBREAK]
+
+
 def current_match_rows(raw: DataFrame, clean: bool = True) -> DataFrame:
     """One row per ``(player_id, match_id)``: the delivery with the latest ``ingested_at``.
 
-    Exact repeats collapse because only one row per key survives; a remaining
-    tie on ``ingested_at`` is broken by a hash of the whole row so the choice
-    does not depend on partitioning.  ``clean`` turns floating NaN into NULL.
+    Exact repeats collapse because only one row per key survives.
+    ``clean`` turns floating NaN into NULL.
     """
     rows = clean_match_rows(raw) if clean else raw
-    return latest_per_key(rows, ["player_id", "match_id"],
-                          [F.col("ingested_at").desc(), F.xxhash64(*rows.columns).desc()])
+    return latest_per_key(rows, ["player_id", "match_id"], delivery_order())
 
 
 def read_current_match_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -441,7 +449,8 @@ _RATES = ",\n".join(
 CURRENT_ROWS_SQL = """
 cur AS (
   SELECT * FROM (SELECT DISTINCT * FROM player_match_stats)
-  QUALIFY row_number() OVER (PARTITION BY player_id, match_id ORDER BY ingested_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY player_id, match_id ORDER BY ingested_at DESC NULLS LAST,
+          minutes_played DESC NULLS LAST, goals DESC NULLS LAST, market_value_eur DESC NULLS LAST) = 1
 )"""
 
 PLAYER_ROLLUP_CTE_SQL = CURRENT_ROWS_SQL + """,

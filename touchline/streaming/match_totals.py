@@ -2,7 +2,8 @@
 
 State is kept per player in the streaming state store: for each of the
 player's matches, the delivery currently in force (latest ``ingested_at``,
-ties broken by a hash of the whole row, the same rule as the batch rollup).
+ties broken by minutes, goals and market value, the same rule as the batch
+rollup).
 A correction replaces its match's delivery; an exact repeat replaces it with
 itself.  Each micro-batch emits the new totals of the players it touched,
 and the sink keeps the latest totals per player.
@@ -29,7 +30,7 @@ TOTALS = T.StructType([
 ])
 STATE = T.StructType([
     T.StructField("match_ids", T.ArrayType(T.LongType())), T.StructField("ingested", T.ArrayType(T.LongType())),
-    T.StructField("hashes", T.ArrayType(T.LongType())), T.StructField("goals", T.ArrayType(T.LongType())),
+    T.StructField("values", T.ArrayType(T.LongType())), T.StructField("goals", T.ArrayType(T.LongType())),
     T.StructField("assists", T.ArrayType(T.LongType())), T.StructField("minutes", T.ArrayType(T.LongType())),
 ])
 
@@ -40,25 +41,37 @@ def prepare(rows: DataFrame) -> DataFrame:
     return clean.select(
         "player_id", "match_id",
         F.unix_micros(F.col("ingested_at").cast("timestamp")).alias("ingested_us"),
-        F.xxhash64(*clean.columns).alias("row_hash"), "goals", "assists", "minutes_played")
+        "goals", "assists", "minutes_played", "market_value_eur")
 
 
 def _nz(v):
     return None if v is None or pd.isna(v) else int(v)
 
 
+LOWEST = -(2 ** 63)
+
+
+def _rank(v):
+    """Sort key of a nullable count: NULL sorts below every value (NULLs last, descending)."""
+    return LOWEST if v is None else v
+
+
 def update_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     current: dict[int, tuple] = {}
     if state.exists:
-        m, ing, h, g, a, mins = state.get
-        current = {int(k): (int(i), int(hh), gg, aa, mm) for k, i, hh, gg, aa, mm in zip(m, ing, h, g, a, mins)}
+        m, ing, mv, g, a, mins = state.get
+        current = {int(k): (int(i), vv, gg, aa, mm) for k, i, vv, gg, aa, mm in zip(m, ing, mv, g, a, mins)}
+
+    def order(d):
+        return (d[0], _rank(d[4]), _rank(d[2]), _rank(d[1]))
+
     for pdf in batches:
         for row in pdf.itertuples(index=False):
             mid = int(row.match_id)
-            cand = (int(row.ingested_us), int(row.row_hash), _nz(row.goals), _nz(row.assists),
+            cand = (int(row.ingested_us), _nz(row.market_value_eur), _nz(row.goals), _nz(row.assists),
                     _nz(row.minutes_played))
             held = current.get(mid)
-            if held is None or (cand[0], cand[1]) > (held[0], held[1]):
+            if held is None or order(cand) > order(held):
                 current[mid] = cand
     mids = sorted(current)
     vals = [current[k] for k in mids]
@@ -87,7 +100,8 @@ def player_totals(spark: SparkSession, root: str) -> DataFrame:
     """The current totals table: per player, the totals of the latest batch that touched it."""
     log = read_log(spark, root, "player_totals")
     if log is None:
-        return spark.createDataFrame([], TOTALS).withColumnRenamed("last_ingested_us", "last_ingested_at")
+        return spark.createDataFrame([], "player_id long, matches_played long, goals long, assists long, "
+                                         "minutes_played long, last_ingested_at timestamp_ntz")
     folded = fold_latest(log, ["player_id"])
     return folded.select("player_id", "matches_played", "goals", "assists", "minutes_played",
                          F.timestamp_micros("last_ingested_us").cast("timestamp_ntz").alias("last_ingested_at"))
