@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.session import ship_library
 from touchline.sources.store import materialize
 
 
@@ -41,6 +42,7 @@ def prefix_counts(counts: DataFrame, group_cols: Sequence[str], value_col: str,
     before it.
     """
     group_cols = list(group_cols)
+    ship_library(counts.sparkSession)
     parts = partitions or _shuffle_partitions(counts)
     ranged = (counts.repartitionByRange(parts, *group_cols, value_col)
               .sortWithinPartitions(*group_cols, value_col)

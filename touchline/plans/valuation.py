@@ -64,7 +64,10 @@ class Valuation:
         self.version = input_version(spark, [table_path(base, "player_match_stats")])
         rated = P.players_with_rates(spark, base)
         feats = value_features(rated).withColumn("is_holdout", holdout_flag("player_id", SEED))
-        self.features = materialize(feats, "player-features")
+        # Written once per input version: every valuation query of the same
+        # exports shares one feature table (and the models fitted on it).
+        publish(feats, f"{self.root}/tables", "player_features", self.version)
+        self.features = read_published(spark, f"{self.root}/tables", "player_features", self.version)
         self.complete = self.features.where("is_complete")
         self.train = self.complete.where(~F.col("is_holdout"))
         self._models: dict[str, object] = {}

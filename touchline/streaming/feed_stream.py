@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from touchline.plans.feeds import STATUS_COLUMNS, flatten_rosters, flatten_standings, flatten_teams
 from touchline.sources.feeds import classify, request_key
 from touchline.sources.store import publish
+from touchline.session import ship_library
 from touchline.streaming.sinks import fold_latest, read_log
 
 STATUS_OUT = T.StructType([
@@ -84,6 +85,7 @@ def _handle_arrivals(root: str):
 
 def start_feed_stream(stream: DataFrame, root: str, checkpoint: str) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the two legs of the feed stream: arrivals (quarantine, flattening) and request state."""
+    ship_library(stream.sparkSession)
     classified = classify(stream)
     arrivals = (classified.writeStream.option("checkpointLocation", f"{checkpoint}/arrivals")
                 .foreachBatch(_handle_arrivals(root)).start())

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from touchline.plans.players import clean_match_rows
+from touchline.session import ship_library
 from touchline.streaming.sinks import batch_writer, fold_latest, read_log
 
 TOTALS = T.StructType([
@@ -87,6 +88,7 @@ def update_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 
 def start_player_totals(stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the upsert stream: match rows in, per-batch player totals out."""
+    ship_library(stream.sparkSession)
     totals = prepare(stream).groupBy("player_id").applyInPandasWithState(
         update_totals, TOTALS, STATE, "update", GroupStateTimeout.NoTimeout)
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
