@@ -64,19 +64,11 @@ def null_profile(df: DataFrame, nonzero_only: bool = False) -> DataFrame:
     return out.where(F.col("null_count") > 0) if nonzero_only else out
 
 
-def _moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """count, mean, sample deviation, min and max of each column, in one pass."""
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.when(~missing(df, c), quoted(c).cast("double"))
-        aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_mean{i}"), F.stddev_samp(v).alias(f"_sd{i}"),
-                 F.min(v).alias(f"_min{i}"), F.max(v).alias(f"_max{i}")]
-    row = df.agg(*aggs)
-    cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("count"),
-                      F.col(f"_mean{i}").alias("mean"), F.col(f"_sd{i}").alias("std"),
-                      F.col(f"_min{i}").alias("min"), F.col(f"_max{i}").alias("max"))
-             for i, c in enumerate(cols)]
-    return _long_rows(row, cells)
+def _moments(long: DataFrame) -> DataFrame:
+    """count, mean, sample deviation, min and max per column of ``(column_name, value)`` rows."""
+    return long.groupBy("column_name").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
 
 
 def long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -114,26 +106,26 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) ->
 def describe_numeric(df: DataFrame, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample deviation, min, quartiles and max of every numeric column.
 
-    ``approx`` uses Spark's streaming quantile sketch (one pass, bounded
-    memory, rank error at most ``1/accuracy`` of the count) instead of exact
-    ranks.
+    The table is read once into ``(column_name, value)`` rows, so the plan has
+    the same few aggregates however wide the table is; a column with no
+    values still gets its row (count 0, NULL elsewhere).  ``approx`` uses
+    Spark's mergeable quantile sketch (rank error at most ``1/accuracy`` of
+    the count) instead of exact ranks.
     """
     cols = numeric_columns(df)
-    moments = _moments(df, cols)
+    long = long_values(df, cols)
+    moments = _moments(long)
     if approx:
-        aggs = []
-        for i, c in enumerate(cols):
-            v = F.when(~missing(df, c), quoted(c).cast("double"))
-            aggs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"_p{i}"))
-        row = df.agg(*aggs)
-        quart = _long_rows(row, [F.struct(F.lit(c).alias("column_name"), F.col(f"_p{i}")[0].alias("q0"),
-                                          F.col(f"_p{i}")[1].alias("q1"), F.col(f"_p{i}")[2].alias("q2"))
-                                 for i, c in enumerate(cols)])
+        quart = long.groupBy("column_name").agg(
+            F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q")).select(
+            "column_name", F.col("_q")[0].alias("q0"), F.col("_q")[1].alias("q1"), F.col("_q")[2].alias("q2"))
     else:
         quart = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
-    out = moments.join(quart, "column_name", "left")
-    return out.select("column_name", F.col("count").cast("long"), "mean", "std", "min",
-                      F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max")
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    out = F.broadcast(names).join(moments, "column_name", "left").join(quart, "column_name", "left")
+    return out.select("column_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"), "mean",
+                      "std", "min", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"),
+                      "max")
 
 
 def key_audit(df: DataFrame, table_name: str, text_limits: Mapping[str, int] | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ saved model instead of refitting it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +33,15 @@ TARGET = "log_market_value"
 SEED = 42
 
 
-def value_features(players: DataFrame) -> DataFrame:
-    """Model-ready rows: log target, eleven numeric features, three position indicators."""
-    cols = [F.col("player_id"),
+IDENTITY = ["player_name", "team", "position", "market_value_eur"]
+
+
+def value_features(players: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Model-ready rows: log target, eleven numeric features, three position indicators.
+
+    ``carry`` names player columns kept beside the features.
+    """
+    cols = [F.col("player_id"), *[F.col(c) for c in carry],
             F.log1p(F.col("market_value_eur").cast("double")).alias(TARGET),
             *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],
             *[F.coalesce(F.col("position") == lvl, F.lit(False)).cast("int").alias(n)
@@ -61,11 +69,15 @@ class Valuation:
     def __init__(self, spark: SparkSession, base: str, root: str | None = None):
         self.spark, self.base = spark, base
         self.root = root or f"{work_dir(spark)}/valuation"
-        self.version = input_version(spark, [table_path(base, "player_match_stats")])
+        # The version covers the input files and the feature layout, so a
+        # changed feature list never reuses tables or models of an older one.
+        layout = hashlib.sha256(",".join(FEATURES + IDENTITY).encode()).hexdigest()[:8]
+        self.version = input_version(spark, [table_path(base, "player_match_stats")]) + "-" + layout
         rated = P.players_with_rates(spark, base)
-        feats = value_features(rated).withColumn("is_holdout", holdout_flag("player_id", SEED))
+        feats = value_features(rated, tuple(IDENTITY)).withColumn("is_holdout", holdout_flag("player_id", SEED))
         # Written once per input version: every valuation query of the same
-        # exports shares one feature table (and the models fitted on it).
+        # exports shares one feature table (and the models fitted on it), and
+        # the identity it carries spares each query a new pass over the match rows.
         publish(feats, f"{self.root}/tables", "player_features", self.version)
         self.features = read_published(spark, f"{self.root}/tables", "player_features", self.version)
         self.complete = self.features.where("is_complete")
@@ -90,23 +102,23 @@ class Valuation:
         return predict(self.model(kind), self.complete, FEATURES, "log_prediction")
 
     def metrics(self, kind: str) -> DataFrame:
-        players = P.player_rollup(self.spark, self.base).select("player_id", "market_value_eur")
-        s = self.scored(kind).join(players, "player_id").withColumn(
+        s = self.scored(kind).withColumn(
             "split", F.when(F.col("is_holdout"), F.lit("test")).otherwise(F.lit("train")))
         m = regression_metrics(s, "split", TARGET, "log_prediction", "market_value_eur")
         return m.select(F.lit(kind).alias("model"), "split", "n_rows", F.col("mae").alias("mae_eur"),
                         F.col("rmse").alias("rmse_eur"), F.col("r2").alias("r2_log"))
 
     def projected(self, kind: str = "forest") -> DataFrame:
-        players = P.player_rollup(self.spark, self.base).select(
-            "player_id", F.col("age").alias("_player_age"), "market_value_eur")
-        s = self.scored(kind).drop("age").join(players, "player_id")
+        s = self.scored(kind)
         implied = F.expm1(F.col("log_prediction"))
-        factor = band_factor("_player_age")
-        return s.select("player_id", F.col("_player_age").cast("long").alias("age"), "market_value_eur",
+        factor = band_factor("age")
+        return s.select("player_id", F.col("age").cast("long").alias("age"), "market_value_eur",
                         implied.alias("performance_implied_value"), factor.alias("age_factor"),
                         (implied * factor).alias("projected_value"), "is_holdout")
 
+    def identity(self) -> DataFrame:
+        return self.features.select("player_id", "player_name", "team", "position")
+
 
 # ------------------------------------------------------------------ queries
 
@@ -180,14 +192,10 @@ def deal_boards(gaps: DataFrame, top: int = 15) -> DataFrame:
     return best.unionByName(over).unionByName(team)
 
 
-def identity(spark: SparkSession, base: str) -> DataFrame:
-    return P.player_rollup(spark, base).select("player_id", "player_name", "team", "position")
-
-
 def player_best_deals(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """15 best deals, 15 most overvalued players and each team's best deal by value gap."""
     v = Valuation(spark, base, root)
-    return deal_boards(value_gaps(v.projected("forest"), identity(spark, base)))
+    return deal_boards(value_gaps(v.projected("forest"), v.identity()))
 
 
 def squad_best_deals(spark: SparkSession, base: str, team: str | None = None,
@@ -197,7 +205,7 @@ def squad_best_deals(spark: SparkSession, base: str, team: str | None = None,
     Without ``team`` the squad with the greatest total market value is shown.
     """
     v = Valuation(spark, base, root)
-    ident = identity(spark, base)
+    ident = v.identity()
     if team is None:
         tt = P.team_table(spark, base)
         pick = tt.agg(F.max_by("team", F.struct("total_market_value_eur", "team"))).scalar()
@@ -240,7 +248,7 @@ def report_document(spark: SparkSession, base: str, v: Valuation, scored: DataFr
     """
     teams = P.team_table(spark, base)
     boards = P.leaderboards(P.scored_players(spark, base))
-    deals = deal_boards(value_gaps(v.projected("forest"), identity(spark, base)))
+    deals = deal_boards(value_gaps(v.projected("forest"), v.identity()))
     team_doc = teams.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("teams"))
     pos = boards.where(F.col("board") == "position").groupBy("position_group").agg(
         F.sort_array(F.collect_list(F.struct("rank", "player_id", "player_name", "team", "value_score"))).alias("top"))
