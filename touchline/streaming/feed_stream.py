@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from touchline.functions.columns import micros_to_ntz, ntz_to_micros
 from touchline.plans.feeds import STATUS_COLUMNS, flatten_rosters, flatten_standings, flatten_teams
 from touchline.sources.feeds import classify, request_key
 from touchline.sources.store import publish
@@ -90,7 +91,7 @@ def start_feed_stream(stream: DataFrame, root: str, checkpoint: str) -> tuple[St
     arrivals = (classified.writeStream.option("checkpointLocation", f"{checkpoint}/arrivals")
                 .foreachBatch(_handle_arrivals(root)).start())
     accepted = classified.where("accepted").withColumn(
-        "fetched_us", F.unix_micros(F.col("fetched_at").cast("timestamp")))
+        "fetched_us", ntz_to_micros("fetched_at"))
     status = accepted.groupBy(*request_key()).applyInPandasWithState(
         update_request, STATUS_OUT, STATE, "update", GroupStateTimeout.NoTimeout)
     states = (status.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/requests")
@@ -105,7 +106,7 @@ def feed_status(spark: SparkSession, root: str) -> DataFrame:
     if acc is not None:
         latest = fold_latest(acc, ["payload_id"])
         parts.append(latest.select("payload_id", "endpoint", "league_id", "request_team_id",
-                                   F.timestamp_micros("fetched_us").cast("timestamp_ntz").alias("fetched_at"),
+                                   micros_to_ntz("fetched_us").alias("fetched_at"),
                                    "status", F.lit(None).cast("string").alias("reason")))
     rej = read_log(spark, root, "rejected_status")
     if rej is not None:

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from touchline.functions.columns import micros_to_ntz, ntz_to_micros
 from touchline.plans.players import clean_match_rows
 from touchline.session import ship_library
 from touchline.streaming.sinks import batch_writer, fold_latest, read_log
@@ -41,7 +42,7 @@ def prepare(rows: DataFrame) -> DataFrame:
     clean = clean_match_rows(rows)
     return clean.select(
         "player_id", "match_id",
-        F.unix_micros(F.col("ingested_at").cast("timestamp")).alias("ingested_us"),
+        ntz_to_micros("ingested_at").alias("ingested_us"),
         "goals", "assists", "minutes_played", "market_value_eur")
 
 
@@ -106,4 +107,4 @@ def player_totals(spark: SparkSession, root: str) -> DataFrame:
                                          "minutes_played long, last_ingested_at timestamp_ntz")
     folded = fold_latest(log, ["player_id"])
     return folded.select("player_id", "matches_played", "goals", "assists", "minutes_played",
-                         F.timestamp_micros("last_ingested_us").cast("timestamp_ntz").alias("last_ingested_at"))
+                         micros_to_ntz("last_ingested_us").alias("last_ingested_at"))
