@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import money_label, percent_label, round_even, row_mean, safe_ratio
-from touchline.operators.aggregate import first_non_null, spec_rollup, table_scalar
+from touchline.operators.aggregate import spec_rollup, table_scalar
 from touchline.operators.quality import exact_quantiles, key_audit, null_profile, orphan_rows
 from touchline.operators.ranking import best_per_group, preview_rows, top_n_per_group
 

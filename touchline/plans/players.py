@@ -17,7 +17,7 @@ from touchline.operators.ranking import (
 )
 from touchline.sources.store import materialize
 from touchline.sources.tables import (
-    MATCH_COUNTS, MATCH_IDENTITY, MATCH_RATES, MATCH_SUMMABLE_DOUBLES, MATCH_SUPPLIED_TOTALS,
+    MATCH_COUNTS, MATCH_IDENTITY, MATCH_RATES, MATCH_SUMMABLE_DOUBLES,
     read_table,
 )
 
