@@ -11,6 +11,7 @@ from touchline.plans import players as P
 from oracle import assert_same_rows, duckdb_over
 
 CASES = [
+    ("player_rollup", P.PLAYER_ROLLUP_SQL),
     ("player_per90", P.PLAYER_PER90_SQL),
     ("player_value_scores", P.PLAYER_VALUE_SCORES_SQL),
     ("team_best_player", P.TEAM_BEST_PLAYER_SQL),
@@ -26,6 +27,7 @@ CASES = [
     ("reconcile_totals", P.RECONCILE_TOTALS_SQL),
     ("constant_per_key", P.CONSTANT_PER_KEY_SQL),
     ("team_radar", P.TEAM_RADAR_SQL),
+    ("team_compare", P.TEAM_COMPARE_SQL),
 ]
 
 

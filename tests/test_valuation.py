@@ -106,3 +106,8 @@ def test_match_ingest_keys_unique_and_rerun_stable(spark, odd_dir, tmp_path):
     assert a.count() == a.select("player_id", "match_id").distinct().count()
     b = IN.match_stats_ingest(spark, odd_dir, root)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_features_match_sql(spark, sf001):
+    assert assert_same_rows(V.player_value_features(spark, sf001), duckdb_over(sf001), V.PLAYER_VALUE_FEATURES_SQL,
+                            rel_tol=1e-12) > 0

@@ -654,3 +654,15 @@ SELECT team, metric, raw_value,
     f"(raw_value - (SELECT min({m}) FROM t)) / ((SELECT max({m}) FROM t) - (SELECT min({m}) FROM t)) * 100 END"
     for m in TEAM_METRICS) + """ END AS scaled_value
 FROM long"""
+
+PLAYER_ROLLUP_SQL = "WITH " + PLAYER_ROLLUP_CTE_SQL + "\nSELECT * FROM players"
+
+TEAM_COMPARE_SQL = "WITH " + TEAM_TABLE_CTE_SQL + """,
+t AS (SELECT team, """ + ", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in TEAM_METRICS) + """ FROM team_table),
+a AS (SELECT * FROM t ORDER BY total_market_value_eur DESC NULLS LAST, team DESC LIMIT 1),
+av AS (SELECT """ + ", ".join(f"avg({m}) AS {m}" for m in TEAM_METRICS) + """ FROM t)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS metric, a.{m} AS value_a, av.{m} AS value_b, "
+    f"CASE WHEN av.{m} = 0 THEN NULL ELSE a.{m} / av.{m} * 100 END AS pct_of_avg_a, "
+    f"CASE WHEN av.{m} = 0 THEN NULL ELSE av.{m} / av.{m} * 100 END AS pct_of_avg_b FROM a, av"
+    for m in TEAM_METRICS)

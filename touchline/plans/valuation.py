@@ -297,3 +297,15 @@ def team_value_regression(spark: SparkSession, base: str, root: str | None = Non
         parts.append(m.select(F.lit(name).alias("feature_set"), "split", "n_rows", "mae", "rmse", "r2"))
     return parts[0].unionByName(parts[1])
 
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+PLAYER_VALUE_FEATURES_SQL = "WITH " + P.PLAYER_ROLLUP_CTE_SQL + """
+SELECT player_id, ln(1 + CAST(market_value_eur AS DOUBLE)) AS log_market_value,
+       """ + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in NUMERIC_FEATURES) + """,
+       """ + ", ".join(f"CAST(coalesce(position = '{lvl}', false) AS INTEGER) AS {n}"
+                       for n, lvl in POSITION_LEVELS.items()) + """,
+       market_value_eur IS NOT NULL AND """ + " AND ".join(f"{c} IS NOT NULL" for c in NUMERIC_FEATURES) + """
+         AS is_complete
+FROM rated"""
