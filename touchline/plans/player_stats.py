@@ -73,15 +73,23 @@ def ranked_target_corr(df: DataFrame, features: Sequence[str], target: str) -> D
     return rank_dimension(r, [("abs_r", True), ("feature", False)])
 
 
+def target_corr_from(rates: DataFrame) -> DataFrame:
+    return ranked_target_corr(rates, TEAM_RATE_FEATURES, "avg_market_value_eur").select(
+        "feature", "r", "abs_r", "rank")
+
+
 def team_value_target_corr(spark: SparkSession, base: str) -> DataFrame:
     """Team rate features ranked by |r| with mean team market value."""
-    return ranked_target_corr(P.team_rates(spark, base), TEAM_RATE_FEATURES, "avg_market_value_eur").select(
-        "feature", "r", "abs_r", "rank")
+    return target_corr_from(P.team_rates(spark, base))
 
 
 def team_redundant_pairs(spark: SparkSession, base: str, top: int = 13, threshold: float = 0.85) -> DataFrame:
     """Among the strongest correlates of team value, pairs with |r| above the threshold."""
-    rates = P.team_rates(spark, base)
+    return redundant_pairs_from(P.team_rates(spark, base), top, threshold)
+
+
+def redundant_pairs_from(rates: DataFrame, top: int = 13, threshold: float = 0.85) -> DataFrame:
+    spark = rates.sparkSession
     ranked = ranked_target_corr(rates, TEAM_RATE_FEATURES, "avg_market_value_eur")
     # Thirteen feature names reach the driver to build the pair list.
     names = [r.feature for r in ranked.where(F.col("rank") <= top).orderBy("rank").collect()]
@@ -99,10 +107,13 @@ def team_redundant_pairs(spark: SparkSession, base: str, top: int = 13, threshol
 
 def team_vif(spark: SparkSession, base: str, features: Sequence[str] = tuple(VIF_FEATURES)) -> DataFrame:
     """Variance inflation factor of each chosen team feature (+inf when collinear)."""
-    rates = P.team_rates(spark, base)
+    return vif_from(P.team_rates(spark, base), features)
+
+
+def vif_from(rates: DataFrame, features: Sequence[str] = tuple(VIF_FEATURES)) -> DataFrame:
     rows = variance_inflation(rates, list(features))
     schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("vif", T.DoubleType())])
-    return spark.createDataFrame(rows, schema)
+    return rates.sparkSession.createDataFrame(rows, schema)
 
 
 def team_confound_check(spark: SparkSession, base: str) -> DataFrame:

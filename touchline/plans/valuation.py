@@ -281,9 +281,10 @@ def team_value_regression(spark: SparkSession, base: str, root: str | None = Non
     root = root or f"{work_dir(spark)}/team_regression"
     version = input_version(spark, [table_path(base, "player_match_stats")])
     rates = materialize(P.team_rates(spark, base), "team-rates")
-    publish(S.team_value_target_corr(spark, base), f"{root}/screening", "target_corr", version)
-    publish(S.team_redundant_pairs(spark, base), f"{root}/screening", "redundant_pairs", version)
-    publish(S.team_vif(spark, base), f"{root}/screening", "vif", version)
+    # The screening runs on the materialised rates: one pass over the match rows in all.
+    publish(S.target_corr_from(rates), f"{root}/screening", "target_corr", version)
+    publish(S.redundant_pairs_from(rates), f"{root}/screening", "redundant_pairs", version)
+    publish(S.vif_from(rates), f"{root}/screening", "vif", version)
     target = "avg_market_value_eur"
     usable = rates.dropna(subset=[target, *ATTACKING, *POSSESSION]).withColumn(
         "is_holdout", holdout_flag("team", SEED)).withColumn(target, F.col(target).cast("double"))
