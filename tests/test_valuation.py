@@ -111,3 +111,17 @@ def test_match_ingest_keys_unique_and_rerun_stable(spark, odd_dir, tmp_path):
 def test_features_match_sql(spark, sf001):
     assert assert_same_rows(V.player_value_features(spark, sf001), duckdb_over(sf001), V.PLAYER_VALUE_FEATURES_SQL,
                             rel_tol=1e-12) > 0
+
+
+def test_valuation_run_laws(spark, sf001, tmp_path):
+    root = str(tmp_path / "val")
+    out = V.player_valuation_run(spark, sf001, root)
+    rows = out.collect()
+    assert len(rows) == len({r.player_id for r in rows}) > 0
+    modelled = [r for r in rows if r.performance_implied_value is not None]
+    assert modelled and all(r.performance_implied_value > 0 and r.projected_value > 0 for r in modelled)
+    for r in modelled:
+        assert math.isclose(r.projected_value, r.performance_implied_value * r.age_factor, rel_tol=1e-12)
+        assert math.isclose(r.value_gap_eur, r.projected_value - r.market_value_eur, rel_tol=1e-9, abs_tol=1e-6)
+    import glob
+    assert glob.glob(f"{root}/reports/valuation_report/v=*/attempt=*/_SUCCESS")

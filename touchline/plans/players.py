@@ -294,7 +294,11 @@ def market_value_m(c: str = "market_value_eur") -> Column:
 
 def transfer_summary(spark: SparkSession, base: str) -> DataFrame:
     """Players tracked, mean and top value in millions, most valuable player, total goals."""
-    p = player_rollup(spark, base).withColumn("mv_m", market_value_m())
+    return transfer_summary_from(player_rollup(spark, base))
+
+
+def transfer_summary_from(players: DataFrame) -> DataFrame:
+    p = players.withColumn("mv_m", market_value_m())
     return p.agg(
         F.count(F.lit(1)).alias("players"),
         (F.rint(F.avg("mv_m") * F.lit(10.0)) / F.lit(10.0)).alias("avg_mv"),

@@ -236,18 +236,20 @@ def player_valuation_run(spark: SparkSession, base: str, root: str | None = None
     out = out.withColumn("value_gap_pct", nullable_ratio("value_gap_eur", "market_value_eur") * F.lit(100.0))
     publish(out, f"{v.root}/tables", "scored_players", v.version)
     result = read_published(spark, f"{v.root}/tables", "scored_players", v.version)
-    publish(report_document(spark, base, v, result), f"{v.root}/reports", "valuation_report", v.version, fmt="json")
+    publish(report_document(spark, v, players), f"{v.root}/reports", "valuation_report", v.version, fmt="json")
     return result
 
 
-def report_document(spark: SparkSession, base: str, v: Valuation, scored: DataFrame | None = None) -> DataFrame:
+def report_document(spark: SparkSession, v: Valuation, players: DataFrame) -> DataFrame:
     """One nested document: team table, leaderboards per position, deal boards, headline figures.
 
-    Each part is bounded (one row per team, eight per position, fifteen per
-    board), so it is packed into a single row.
+    ``players`` is a materialised player table with rates; every part is
+    derived from it, so the match rows are not read again.  Each part is
+    bounded (one row per team, eight per position, fifteen per board), so it
+    is packed into a single row.
     """
-    teams = P.team_table(spark, base)
-    boards = P.leaderboards(P.scored_players(spark, base))
+    teams = P.team_table_from(players)
+    boards = P.leaderboards(P.value_scores(players))
     deals = deal_boards(value_gaps(v.projected("forest"), v.identity()))
     team_doc = teams.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("teams"))
     pos = boards.where(F.col("board") == "position").groupBy("position_group").agg(
@@ -255,7 +257,7 @@ def report_document(spark: SparkSession, base: str, v: Valuation, scored: DataFr
     pos_doc = pos.agg(F.map_from_entries(F.collect_list(F.struct("position_group", "top"))).alias("top_by_position"))
     deal_doc = deals.agg(F.sort_array(F.collect_list(F.struct("board", "team_key", "rank", "player_id", "label",
                                                               "value_gap_pct"))).alias("deals"))
-    kpi = P.transfer_summary(spark, base)
+    kpi = P.transfer_summary_from(players)
     row = spark.range(1).select(
         team_doc.scalar().alias("teams"), pos_doc.scalar().alias("top_by_position"),
         deal_doc.scalar().alias("deals"), kpi.select(F.struct("*")).scalar().alias("headline"))
@@ -264,7 +266,8 @@ def report_document(spark: SparkSession, base: str, v: Valuation, scored: DataFr
 
 def valuation_report_json(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The dashboard document as one JSON text."""
-    return report_document(spark, base, Valuation(spark, base, root))
+    players = materialize(P.players_with_rates(spark, base), "players")
+    return report_document(spark, Valuation(spark, base, root), players)
 
 
 # ------------------------------------------------------------ team regression
