@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,19 +14,17 @@ from pyspark.sql import types as T
 from touchline.session import ship_library
 
 # Texts of this many bytes are worked on at a time, which bounds a worker's memory.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def slices(batch: pa.RecordBatch, column: int, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """``batch`` in runs of rows whose values in ``column`` take about ``most`` bytes at a time."""
-    start = size = 0
-    for i, n in enumerate(batch.column(column).cast(pa.large_binary()).to_pylist()):
-        size += len(n or b"")
-        if size >= most:
-            yield batch.slice(start, i + 1 - start)
-            start, size = i + 1, 0
-    if start < batch.num_rows:
-        yield batch.slice(start)
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    block = np.cumsum(lengths, dtype=np.int64) // most
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)
 
 
 def map_texts(df: DataFrame, fn: Callable[[pa.Array, list], dict[str, list]], schema: str,

@@ -42,12 +42,13 @@ def load_ranks(path: str) -> dict[bytes, int]:
 class BpeTransducer:
     """Bytes of one pre-split piece in, token ids out."""
 
-    def __init__(self, ranks: dict[bytes, int], hold: int = 1024):
+    def __init__(self, ranks: dict[bytes, int], hold: int = 1024, max_pairs: int = 1_000_000):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
         self.prefixes = {t[:n] for t in ranks for n in range(1, len(t) + 1)}
         self.hold = hold
         self.may_follow: dict[int, bool] = {}
+        self.max_pairs = max_pairs
         # State: (moves by byte, ((length, id) of tokens ending here, longest first), longest prefix)
         self.start: tuple[dict, tuple, bytes] = ({}, (), b"")
         self.states = {b"": self.start}
@@ -85,6 +86,8 @@ class BpeTransducer:
 
     def _learn(self, before: int, token: int) -> bool:
         """Whether the merges leave these two tokens side by side."""
+        if len(self.may_follow) >= self.max_pairs:
+            self.may_follow.clear()
         a, b = self.tokens[before], self.tokens[token]
         ok = self.may_follow[before << 24 | token] = self.merge(a + b) == [a, b]
         return ok
@@ -143,6 +146,7 @@ class ByteBpe:
         self.cache = WordCache(self._encode_new)
         size = max(ranks.values()) + 1
         self.bytes_of = [self.machine.tokens.get(i, b"") for i in range(size)]
+        self.decimal = [str(i) for i in range(size)].__getitem__
 
     def _encode_new(self, words: list[str]) -> list[bytes]:
         out, pieces = [], {}
@@ -198,26 +202,22 @@ def decode(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_col:
 
 
 def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Encode every text and decode it again: token count and digests of both results.
+    """Encode every text and decode it again, in one pass: token count and digests of both results.
 
     ``ids_sha256`` is over the decimal ids joined by commas, ``decoded_sha256``
-    over the decoded text's UTF-8 bytes.
+    over the decoded text's UTF-8 bytes.  A null text counts as empty.
     """
-    encoded = encode(docs, ranks_path)
-
-    def digests(_: pa.Array, rows: list[bytes]) -> dict:
+    def digests(_: pa.Array, texts: list[str]) -> dict:
         c = codec(ranks_path)
-        decimal = [str(i) for i in range(len(c.bytes_of))].__getitem__
         out: dict[str, list] = {"n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
-        for row in rows:
-            ids = np.frombuffer(row, "<u4")
+        for ids in c.encode(texts):
             text = hashlib.sha256()
             for part in c.decode_stream(ids):
                 text.update(part.encode())
+            decimal = ",".join(map(c.decimal, ids.tolist()))
             out["n_tokens"].append(len(ids))
-            out["ids_sha256"].append(hashlib.sha256(",".join(map(decimal, ids.tolist())).encode()).hexdigest())
+            out["ids_sha256"].append(hashlib.sha256(decimal.encode()).hexdigest())
             out["decoded_sha256"].append(text.hexdigest())
         return out
 
-    return map_texts(encoded, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string",
-                     "doc_id", "ids")
+    return map_texts(docs, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")

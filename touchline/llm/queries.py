@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import byte_bpe, packing, token_files
+from touchline.llm import byte_bpe, exact_dedup, packing, simhash, token_files, top_k
 from touchline.session import work_dir
 from touchline.sources.tables import read_table
 
@@ -35,3 +35,21 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = f"{work_dir(spark)}/token-files-{uuid.uuid4().hex[:12]}"
     token_files.write(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), folder)
     return token_files.read(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the copy that stays among those equal up to white space."""
+    return exact_dedup.duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, its SimHash fingerprint and the group of near-duplicates it belongs to."""
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=4, distance=4)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best-matching other vectors for every fiftieth one, by exact integer inner product."""
+    table = read_table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), "embedding")
+    real = table.where(~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
+    vectors = real.select("id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return top_k.top_k(vectors, vectors.where("id % 50 = 0"), k=5)

@@ -26,7 +26,7 @@ class WordCache:
     generations of at most ``limit`` words and one batch bound the memory.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 250_000):
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 120_000):
         self.encode_new = encode_new
         self.limit = limit
         self.young: dict[str, bytes] = {}
