@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import byte_bpe, exact_dedup, packing, simhash, token_files, top_k
+from touchline.llm import byte_bpe, exact_dedup, packing, quality, simhash, token_files, top_k, toxicity
 from touchline.session import work_dir
 from touchline.sources.tables import read_table
 
@@ -53,3 +53,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     real = table.where(~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
     vectors = real.select("id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     return top_k.top_k(vectors, vectors.where("id % 50 = 0"), k=5)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, disguised words restored."""
+    return toxicity.score(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    return quality.score(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
