@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import byte_bpe, exact_dedup, packing, quality, simhash, token_files, top_k, toxicity
+from touchline.llm import byte_bpe, exact_dedup, language, packing, quality, simhash, token_files, top_k, toxicity
 from touchline.session import work_dir
 from touchline.sources.tables import read_table
 
@@ -63,3 +63,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is of good quality."""
     return quality.score(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, from its words and their neighbours."""
+    return language.identify(read_table(spark, tables_dir, "documents"))
