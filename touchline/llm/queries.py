@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import byte_bpe, exact_dedup, language, packing, quality, simhash, token_files, top_k, toxicity
+from touchline.llm import byte_bpe, exact_dedup, language, packing, quality, simhash, suffix_dedup, token_files, top_k, toxicity
 from touchline.session import work_dir
 from touchline.sources.tables import read_table
 
@@ -68,3 +68,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, from its words and their neighbours."""
     return language.identify(read_table(spark, tables_dir, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    found = suffix_dedup.repeats(read_table(spark, tables_dir, "documents"), length=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
