@@ -53,3 +53,16 @@ def map_texts(df: DataFrame, fn: Callable[[pa.Array, list], dict[str, list]], sc
 
     out = T.StructType([T.StructField(id_col, key.dataType, True), *added])
     return df.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).mapInArrow(run, out)
+
+
+def keep_texts(df: DataFrame, fn: Callable[[list[str]], np.ndarray], text_col: str = "text") -> DataFrame:
+    """The rows of ``df`` whose text ``fn`` returns true for, with all their columns."""
+    ship_library(df.sparkSession)
+    at = df.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for part in slices(whole, at):
+                yield part.filter(pa.array(fn([t or "" for t in part.column(at).to_pylist()])))
+
+    return df.mapInArrow(run, df.schema)

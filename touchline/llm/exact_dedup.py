@@ -65,6 +65,21 @@ def identities(texts: DataFrame, block_chars: int = 8192) -> DataFrame:
     return found
 
 
+def _decide(rows: DataFrame, block_chars: int) -> DataFrame:
+    """Decisions for a table of ``row`` (unique, not null), ``id`` and ``text``."""
+    bare = without_white_space(F.col("text"))
+    rows = materialize(rows.select(
+        "row", "id", F.coalesce(F.length("text"), F.lit(0)).alias("chars"), bare.alias("text"),
+        F.sha2(bare, 256).alias("text_sha256")), "bare-texts")
+    named = materialize(rows.drop("text").join(identities(rows.select("row", "text"), block_chars), "row"), "identities")
+    order = F.struct(-F.col("chars"), F.col("id").isNull(), F.col("id"), F.col("row"))
+    groups = named.groupBy("identity").agg(F.min(order).alias("best"), F.count(F.lit(1)).alias("group_size"))
+    groups = groups.select("identity", "group_size", F.col("best")["id"].alias("keep_id"),
+                           F.col("best")["row"].alias("keep_row"))
+    return named.join(groups, "identity").select(
+        "row", "id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256")
+
+
 def duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                block_chars: int = 8192) -> DataFrame:
     """Which rows repeat a text, white space aside, and which of them stays.
@@ -76,25 +91,16 @@ def duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts count as empty, other columns are ignored, and an empty table gives
     no rows.
     """
-    bare = without_white_space(F.col(f"`{text_col}`"))
-    rows = materialize(docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(f"`{id_col}`").alias("id"),
-        F.coalesce(F.length(f"`{text_col}`"), F.lit(0)).alias("chars"), bare.alias("text"),
-        F.sha2(bare, 256).alias("text_sha256")), "bare-texts")
-    named = rows.drop("text").join(
-        identities(rows.select("row", "text"), block_chars), "row")
-    named = materialize(named, "identities")
-    order = F.struct(-F.col("chars"), F.col("id").isNull(), F.col("id"), F.col("row"))
-    groups = named.groupBy("identity").agg(
-        F.min(order).alias("best"), F.count(F.lit(1)).alias("group_size"))
-    groups = groups.select("identity", "group_size", F.col("best")["id"].alias("keep_id"),
-                           F.col("best")["row"].alias("keep_row"))
-    return named.join(groups, "identity").select(
-        F.col("id").alias(id_col), "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
-        "text_sha256")
-
-
-def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns.  ``id_col`` must tell rows apart."""
-    gone = duplicates(docs, id_col, text_col).where("not kept").select(F.col(f"`{id_col}`").alias("gone id"))
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["gone id"]), "left_anti")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{id_col}`").alias("id"),
+                       F.col(f"`{text_col}`").alias("text"))
+    return _decide(rows, block_chars).drop("row").withColumnRenamed("id", id_col)
+
+
+def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    block_chars: int = 8192) -> DataFrame:
+    """The rows of ``docs`` that ``duplicates`` keeps, with all their columns."""
+    number = "number of the row"
+    docs = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    rows = docs.select(F.col(number).alias("row"), F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    gone = _decide(rows, block_chars).where("not kept").select(F.col("row").alias(number))
+    return docs.join(gone, number, "left_anti").drop(number)

@@ -186,7 +186,6 @@ def identify(docs: DataFrame, folds: int = 3, held_out: int = 1, per_language: i
     away = F.coalesce(remainder("doc_id", folds) == held_out, F.lit(False))
     learned = docs.where(~away & F.col("lang").isNotNull() & F.col("text").isNotNull())
     languages = sorted(r.lang for r in learned.select("lang").distinct().collect())
-    none = Tagger(["und"], np.zeros((LEXICON, 1)))
     if languages:
         by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
         ids = (learned.select("doc_id", "lang").withColumn("nth", F.row_number().over(by_hash))
@@ -195,7 +194,7 @@ def identify(docs: DataFrame, folds: int = 3, held_out: int = 1, per_language: i
         tagger = Tagger(languages, lexicon(learned, languages)).fit(
             sorted((r.text, languages.index(r.lang)) for r in sample))
     else:
-        tagger = none
+        tagger = Tagger(["und"], np.zeros((LEXICON, 1)))
 
     def run(_: pa.Array, texts: list[str]) -> dict:
         names, shares = tagger.label(texts)

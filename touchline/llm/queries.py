@@ -73,4 +73,4 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere."""
     found = suffix_dedup.repeats(read_table(spark, tables_dir, "documents"), length=400)
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -23,8 +23,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from touchline.llm.batches import slices
+from touchline.llm.batches import map_texts, slices
 from touchline.llm.suffix_array import suffix_array
 from touchline.session import ship_library
 from touchline.sources.store import materialize
@@ -143,7 +144,8 @@ def _spans(ids: list, marks: list, from_: list, keys: list, places: list, whole:
                                       ["id", "mark", "start", "end"])
 
 
-def repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text",
+            others: list[str] | None = None) -> DataFrame:
     """The texts without their repeated passages.
 
     Every byte covered by ``length`` bytes that also start anywhere else goes,
@@ -158,8 +160,11 @@ def repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col
     ship_library(docs.sparkSession)
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     # A null id is told apart from all others by its text's mark alone.
-    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.xxhash64(text, F.isnull(f"`{id_col}`")).alias("mark"),
-                        F.encode(text, "UTF-8").alias("data"))
+    mark = F.xxhash64(text, F.isnull(f"`{id_col}`"))
+    row = F.struct(*(F.col(f"`{c}`") for c in [id_col, *(others or [])]))
+    all_texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), mark.alias("mark"),
+                            F.encode(text, "UTF-8").alias("data"), row.alias("row"))
+    texts = all_texts.drop("row")
     names = ["id", "mark", "start", "windows", "place", "key", "content"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +198,7 @@ def repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col
     wanted = (distinct.join(several, "key", "left_semi").select("one.*", "key", (F.col("n") > 1).alias("whole"))
               .groupBy("id", "mark").agg(F.collect_list(F.struct("start", "windows", "place", "key", "whole")).alias("parts")))
 
-    def of(other: DataFrame, how: str) -> DataFrame:
+    def of(other: DataFrame, how: str, texts: DataFrame = texts) -> DataFrame:
         other = other.select(F.col("id").alias("id2"), F.col("mark").alias("mark2"), other.columns[-1])
         return texts.join(other, (F.col("mark") == F.col("mark2")) & F.col("id").eqNullSafe(F.col("id2")), how)
 
@@ -224,17 +229,35 @@ def repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col
         for whole in batches:
             for b in slices(whole, 1):
                 rows = []
-                for key, data, gone in zip(*(c.to_pylist() for c in b.columns)):
+                for data, gone in zip(b.column(1).to_pylist(), b.column(2).to_pylist()):
                     edge = np.zeros(len(data) + 1, np.int32)
                     for s in gone or ():
                         edge[s["start"]] += 1
                         edge[s["end"]] -= 1
                     out = np.cumsum(edge[:-1]) > 0
                     kept = np.frombuffer(data, np.uint8)[~out].tobytes() if gone else data
-                    rows.append((key, kept, len(data), len(data) - len(kept), int((np.diff(out, prepend=False) & out).sum())))
+                    spans = int((np.diff(out, prepend=False) & out).sum())
+                    rows.append((kept, len(data), len(data) - len(kept), spans))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), *[pa.int64()] * 3))],
-                    [id_col, "kept", "n_bytes", "n_removed", "n_spans"])
+                    [b.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), *[pa.int64()] * 3)))],
+                    ["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return of(removed, "left").select("id", "data", "spans").mapInArrow(
-        clean, f"`{id_col}` long, kept binary, n_bytes long, n_removed long, n_spans long")
+    last = of(removed, "left", all_texts).select("row", "data", "spans")
+    schema = StructType([last.schema["row"], *StructType.fromDDL(
+        "kept binary, n_bytes long, n_removed long, n_spans long")])
+    return last.mapInArrow(clean, schema)
+
+
+def drop_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All rows and columns of ``docs``, texts without the passages that ``repeats`` removes.
+
+    Parts of a character left at a cut are dropped too.
+    """
+    others = [c for c in docs.columns if c not in (id_col, text_col)]
+    found = repeats(docs, length, id_col, text_col, others)
+
+    def decode(_: pa.Array, kept: list[bytes]) -> dict:
+        return {"text": [k.decode("utf-8", "ignore") for k in kept]}
+
+    texts = map_texts(found, decode, "text string", "row", "kept")
+    return texts.select(*(F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns))

@@ -12,14 +12,14 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import map_texts
+from touchline.llm.batches import keep_texts, map_texts
 from touchline.llm.learning import Adam, labelled_sample, remainder, sum_over_texts
 
 # Letters that digits and signs are often written for.
@@ -110,7 +110,7 @@ class Channel:
                 plain = w.isalpha() and not REPEATED.search(w) or w.isdecimal()
                 r = known[w] = w if plain else self.restore(w)
             out.add(r)
-        if len(known) > 300_000:
+        if len(known) > 150_000:
             known.clear()
         return out
 
@@ -157,45 +157,61 @@ def fit(rows: list[tuple[list[int], int]], size: int, epochs: int = 200) -> tupl
     return w, float(b[0])
 
 
-def score(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: int = 4, held_out: int = 2,
-          threshold: float = 0.3, most_labels: int = 20_000) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` (0 to 1, higher: label 1 likelier) and ``predicted`` for every text.
+def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: int = 4, held_out: int = 2,
+          most_labels: int = 20_000) -> Callable[[list[str]], np.ndarray]:
+    """A function that scores texts from 0 to 1, higher where label 1 is likelier.
 
     The character model is counted over all texts.  Labels are learned from at
     most ``most_labels`` documents outside the held-out fold; without any, every
-    score is 0.  Null and empty texts are scored as texts without words.
-    Repeated rows come out as they went in, other columns are ignored, and a
-    null id is never held out.
+    score is 0.
     """
     channel = Channel(letter_counts(docs))
     sample = labelled_sample(docs, labels, label, remainder("doc_id", folds) == held_out, most_labels)
     place = telling(channel, sample)
     known: dict[str, list[int]] = {}
+    restored: dict[str, str] = {}
 
-    def features(words: Iterable[str]) -> set[int]:
+    def features(text: str) -> list[int]:
         out: set[int] = set()
-        for w in words:
+        for w in channel.words(text, restored):
             f = known.get(w)
             if f is None:
                 f = known[w] = [place[c] for c in beginnings(w) if c in place]
             if f:
                 out.update(f)
-        if len(known) > 300_000:
+        if len(known) > 150_000:
             known.clear()
-        return out
-
-    restored: dict[str, str] = {}
+        return sorted(out)
 
     def collect(_: pa.Array, texts: list[str]) -> dict:
-        return {"features": [sorted(features(channel.words(t, restored))) for t in texts]}
+        return {"features": [features(t) for t in texts]}
 
     rows = [(r.features, r.label) for r in map_texts(sample, collect, "features array<int>", "label").collect()]
     w, b = fit(rows, max(len(place), 1)) if rows else (np.zeros(1), -np.inf)
+    known.clear()
+
+    def scores(texts: list[str]) -> np.ndarray:
+        logits = np.array([b + w[f].sum() if (f := features(t)) else b for t in texts])
+        return 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
 
-    def run(_: pa.Array, texts: list[str]) -> dict:
-        logits = [b + w[list(f)].sum() if (f := features(channel.words(t, restored))) else b for t in texts]
-        return {"score": 1 / (1 + np.exp(-np.clip(logits, -500, 500)))}
+    return scores
 
-    found = map_texts(docs, run, "score double")
+
+def score(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: int = 4, held_out: int = 2,
+          threshold: float = 0.3) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from ``threshold`` on) for every whole text.
+
+    Null and empty texts are scored as texts without words.  Repeated rows come
+    out as they went in, other columns are ignored, and a null id is never held
+    out.
+    """
+    scores = learn(docs, labels, label, folds, held_out)
+    found = map_texts(docs, lambda _, texts: {"score": scores(texts)}, "score double")
     return found.select("doc_id", F.coalesce(remainder("doc_id", folds) == held_out, F.lit(False)).alias("held_out"),
                         "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
+    scores = learn(docs, labels)
+    return keep_texts(docs, lambda texts: scores(texts) < threshold)
