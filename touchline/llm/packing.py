@@ -41,19 +41,18 @@ def fill_patterns(lengths: np.ndarray, size: int) -> np.ndarray:
 def fit_counts(patterns: np.ndarray, histogram: np.ndarray, steps: int = 600) -> np.ndarray:
     """Non-negative least squares: repeats of each pattern whose lengths come closest to the histogram.
 
+    Long pieces weigh more, since short ones that are left over fit in anywhere.
     Accelerated projected gradient; the matrix of patterns is only ever applied.
     """
     bins, flat = len(histogram), patterns.ravel()
-    target = histogram.astype(float)
-    target[0] = 0
+    weight = (np.arange(bins) / bins) ** 4
+    target = histogram * weight
 
     def lengths_of(x: np.ndarray) -> np.ndarray:
-        out = np.bincount(flat, np.repeat(x, 3), bins)
-        out[0] = 0
-        return out
+        return np.bincount(flat, np.repeat(x, 3), bins) * weight
 
     def back(r: np.ndarray) -> np.ndarray:
-        return r[flat].reshape(-1, 3).sum(1)
+        return (r * weight)[flat].reshape(-1, 3).sum(1)
 
     v = np.ones(len(patterns))
     for _ in range(20):  # the largest eigenvalue bounds the step
@@ -94,6 +93,19 @@ def best_fit(left: np.ndarray, size: int) -> list[tuple[tuple[int, ...], int]]:
     return [(c, n) for g in open_by_space.values() for c, n in g.items()]
 
 
+def _with_residuals(groups: list, histogram: np.ndarray, share: float, size: int) -> list:
+    """``share`` of the repeats of each pattern, and all other pieces best-fit."""
+    left, kept = histogram.astype(np.int64).copy(), []
+    left[0] = 0
+    for contents, n in groups:
+        n = n if contents == (size,) else int(n * share)
+        if n:
+            kept.append((contents, n))
+            for length in contents:
+                left[length] -= n
+    return kept + best_fit(left, size)
+
+
 def plan(histogram: np.ndarray, size: int) -> tuple[np.ndarray, int]:
     """Where pieces go, from their counts by length (index 0 to ``size``).
 
@@ -117,7 +129,9 @@ def plan(histogram: np.ndarray, size: int) -> tuple[np.ndarray, int]:
             if n:
                 groups.append((contents, n))
                 np.subtract.at(left, list(contents), n)
-    groups += best_fit(left, size)
+    # Few repeats are given back where whole patterns leave long pieces without a partner.
+    trials = [_with_residuals(groups, histogram, share, size) for share in (1, 0.9, 0.75, 0.5, 0.25)]
+    groups = min(trials, key=lambda t: sum(n for _, n in t))
     used, first, rows = np.zeros(size + 1, np.int64), 0, []
     for contents, n in groups:
         offset = 0

@@ -187,14 +187,16 @@ def repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col
 
     found = materialize(texts.mapInArrow(
         cut, "id long, mark long, start long, windows int, place int, key long, content long"), "stretches")
-    again = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    # Written first, so that the join reads plain tables and Spark can split a frequent key.
+    again = materialize(found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "shared-keys")
     found = materialize(found.join(again, "key", "left_semi"), "shared-stretches")
     distinct = materialize(found.groupBy("key", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "mark", "start", "windows", "place")).alias("one")),
         "distinct-stretches")
     spans = found.join(distinct.where("n > 1").select("key", "content"), ["key", "content"], "left_semi").select(
         "id", "mark", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
-    several = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("key")
+    several = materialize(
+        distinct.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("key"), "varied-keys")
     wanted = (distinct.join(several, "key", "left_semi").select("one.*", "key", (F.col("n") > 1).alias("whole"))
               .groupBy("id", "mark").agg(F.collect_list(F.struct("start", "windows", "place", "key", "whole")).alias("parts")))
 
