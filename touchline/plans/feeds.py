@@ -17,7 +17,8 @@ from touchline.functions.columns import round_even
 from touchline.operators.ranking import rank_dimension
 from touchline.operators.stats import corr_long
 from touchline.plans.player_stats import corr_long_sql
-from touchline.sources.feeds import classify, latest_status, parse_body
+from touchline.sources.csv_io import KEEP_TEXT
+from touchline.sources.feeds import classify, is_one_object, latest_status, parse_body
 from touchline.sources.store import input_version, publish, read_published
 from touchline.sources.tables import read_table, table_path
 from touchline.session import work_dir
@@ -43,7 +44,7 @@ def flatten_teams(current: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``keep`` names payload columns carried onto every row (a payload id, say).
     """
     teams = parse_body(current, "teams").select(
-        *keep, "league_id", F.explode(F.col("doc.sports")[0]["leagues"][0]["teams"]).alias("t"))
+        *keep, "league_id", F.explode(F.get(F.get("doc.sports", F.lit(0))["leagues"], F.lit(0))["teams"]).alias("t"))
     t = F.col("t.team")
     return teams.select(
         *keep, "league_id", t["id"].alias("team_id"), t["abbreviation"].alias("abbreviation"),
@@ -155,7 +156,7 @@ def shape_profile(payloads: DataFrame) -> DataFrame:
     Bodies are parsed once into Spark's variant type; only bodies that are JSON
     objects take part.
     """
-    parsed = payloads.select("endpoint", F.try_parse_json("body").alias("v"))
+    parsed = payloads.where(is_one_object("body")).select("endpoint", F.try_parse_json("body").alias("v"))
     objs = parsed.where(F.schema_of_variant("v").startswith("OBJECT"))
     kv = objs.select("endpoint", F.explode(F.col("v").cast("map<string,variant>")).alias("key", "val"))
     arr = F.col("val").try_cast("array<variant>")
@@ -198,8 +199,8 @@ def feed_player_enriched(spark: SparkSession, base: str, root: str | None = None
     enriched = enrich_rosters(flatten_rosters(current), teams, standings)
     version = input_version(spark, [table_path(base, "feed_payloads")])
     teams_with_standings = teams.join(standings.drop("league_id"), "team_id", "left")
-    publish(teams_with_standings, f"{root}/export", "teams_with_standings", version, fmt="csv", header="true")
-    publish(enriched, f"{root}/export", "rosters_enriched", version, fmt="csv", header="true")
+    publish(teams_with_standings, f"{root}/export", "teams_with_standings", version, fmt="csv", **KEEP_TEXT)
+    publish(enriched, f"{root}/export", "rosters_enriched", version, fmt="csv", **KEEP_TEXT)
     return enriched
 
 

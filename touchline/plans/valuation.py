@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import band_factor, label_concat, nullable_ratio
@@ -66,8 +66,10 @@ def player_holdout_split(spark: SparkSession, base: str) -> DataFrame:
 class Valuation:
     """One valuation run over a folder of tables: shared features, saved models."""
 
-    def __init__(self, spark: SparkSession, base: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, base: str, root: str | None = None,
+                 trees: int = 300, depth: int = 8, seed: int = SEED):
         self.spark, self.base = spark, base
+        self.trees, self.depth, self.seed = trees, depth, seed
         self.root = root or f"{work_dir(spark)}/valuation"
         # The version covers the input files and the feature layout, so a
         # changed feature list never reuses tables or models of an older one.
@@ -84,15 +86,19 @@ class Valuation:
         self.train = self.complete.where(~F.col("is_holdout"))
         self._models: dict[str, object] = {}
 
+    def model_version(self, kind: str) -> str:
+        """Input, code and settings of a model: a change of any of them fits it anew."""
+        return f"{self.version}-t{self.trees}-d{self.depth}-s{self.seed}" if kind == "forest" else self.version
+
     def model(self, kind: str):
         if kind not in self._models:
             if kind == "linear":
-                m = saved_or_fit(self.spark, f"{self.root}/models", "linear", self.version, LinearRegressionModel,
+                m = saved_or_fit(self.spark, f"{self.root}/models", "linear", self.model_version(kind), LinearRegressionModel,
                                  lambda: fit_linear(self.train, FEATURES, TARGET))
             elif kind == "forest":
-                m = saved_or_fit(self.spark, f"{self.root}/models", "forest", self.version,
-                                 RandomForestRegressionModel, lambda: fit_forest(self.train, FEATURES, TARGET,
-                                                                                 300, 8, SEED))
+                m = saved_or_fit(self.spark, f"{self.root}/models", "forest", self.model_version(kind),
+                                 RandomForestRegressionModel, lambda: fit_forest(
+                                     self.train, FEATURES, TARGET, self.trees, self.depth, self.seed))
             else:
                 raise ValueError(f"unknown model {kind!r}")
             self._models[kind] = m
@@ -212,8 +218,8 @@ def squad_best_deals(spark: SparkSession, base: str, team: str | None = None,
     else:
         pick = F.lit(team)
     g = value_gaps(v.projected("forest"), ident).where((F.col("team") == pick) & F.col("value_gap_pct").isNotNull())
-    ranked = top_n_per_group(g, ["team"], [("value_gap_pct", True), ("player_id", False)], 1 << 30)
-    return ranked.select(F.col("rank").cast("int").alias("rank"), "player_id", "player_name", "position",
+    order = Window.partitionBy("team").orderBy(F.desc("value_gap_pct"), "player_id")
+    return g.withColumn("rank", F.row_number().over(order)).select(F.col("rank").cast("int").alias("rank"), "player_id", "player_name", "position",
                          "market_value_eur", "projected_value", "value_gap_pct")
 
 

@@ -57,14 +57,23 @@ def required_field() -> Column:
         F.col("endpoint")]
 
 
+def is_one_object(body: str) -> Column:
+    """Whether a text is a JSON object with nothing after it.
+
+    The object's keys can be read even where more text follows; as the only
+    element of an array it is valid JSON of length one only without that.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
+
+
 def classify(payloads: DataFrame) -> DataFrame:
     """Adds ``accepted`` and ``reason`` (NULL when accepted).
 
-    ``json_object_keys`` is NULL for anything that is not a complete JSON
-    object (truncated text, arrays, scalars, junk), so one parse of the body
-    decides both checks.
+    A body must be one JSON object and nothing else: truncated text, arrays,
+    scalars, junk, and text after the object are rejected.
     """
-    keys = F.json_object_keys("body")
+    keys = F.when(is_one_object("body"), F.json_object_keys("body"))
     field = required_field()
     reason = (F.when(keys.isNull(), F.lit("not a JSON object"))
               .when(field.isNull(), F.concat(F.lit("unknown endpoint "), F.col("endpoint")))

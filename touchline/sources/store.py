@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from functools import lru_cache
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,9 +49,21 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
 
 
-def input_version(spark: SparkSession, paths: list[str]) -> str:
-    """A short fingerprint of the input files (path, length, modification time)."""
+@lru_cache(maxsize=1)
+def code_version() -> str:
+    """A fingerprint of this package's source, so that results of older code are never taken for new ones."""
     h = hashlib.sha256()
+    package = resources.files("touchline")
+    for part in ("functions", "operators", "plans", "sources", "streaming"):
+        for f in sorted(package.joinpath(part).iterdir(), key=lambda f: f.name):
+            if f.name.endswith((".py", ".sql")):
+                h.update(f.name.encode() + f.read_bytes())
+    return h.hexdigest()
+
+
+def input_version(spark: SparkSession, paths: list[str]) -> str:
+    """A short fingerprint of the input files (path, length, modification time) and of the code."""
+    h = hashlib.sha256(code_version().encode())
     for path in sorted(paths):
         fs, p, _ = _fs(spark, path)
         if not fs.exists(p):

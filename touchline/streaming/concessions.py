@@ -1,8 +1,8 @@
 """Running concession totals per gate and sale date from point-of-sale batches.
 
-Repeated batches (same ``concessions_id``) are dropped by a watermark-bounded
-deduplication on the load time, so the dedup state only holds the ids of the
-last ``dedup_window`` of loads.  The totals per (gate, sale date) are a
+Repeated batches (same ``concessions_id``) count once, however late a copy or a
+first delivery is loaded: the dedup state keeps every id, a few bytes each, so
+no revenue is dropped for being out of order.  The totals per (gate, sale date) are a
 streaming aggregation without eviction: a batch loaded long after its sale
 still updates its day.  Each micro-batch emits the updated groups; the sink
 keeps the latest value per group.
@@ -19,11 +19,8 @@ from touchline.streaming.sinks import batch_writer, fold_latest, read_log
 MONEY = "decimal(38,2)"
 
 
-def start_concession_totals(stream: DataFrame, root: str, checkpoint: str,
-                            dedup_window: str = "40 days") -> StreamingQuery:
-    # Watermarks run on TIMESTAMP; the load time is a zone-less timestamp, read in the session zone.
-    timed = stream.withColumn("_loaded", F.col("loaded_at").cast("timestamp"))
-    once = timed.withWatermark("_loaded", dedup_window).dropDuplicatesWithinWatermark(["concessions_id"])
+def start_concession_totals(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    once = stream.dropDuplicates(["concessions_id"])
     totals = once.groupBy("gate_id", F.to_date("sold_at").alias("sale_date")).agg(
         F.count(F.lit(1)).alias("batches"), F.sum("units_sold").cast("long").alias("units"),
         F.sum("revenue").cast(MONEY).alias("revenue"))
