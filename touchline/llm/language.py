@@ -115,7 +115,7 @@ class Tagger:
         n = len(languages)
         self.weights = [np.zeros((CELLS, n)), np.ones(1), np.eye(n)]
         self.known: dict[str, int] = {}
-        self.rows: list[np.ndarray] = []
+        self.rows = np.zeros((0, n), np.float32)  # by number of a known word: its weights
 
     def use(self, word: str) -> np.ndarray:
         return self.table[zlib.crc32(word.encode("utf-8", "replace")) % LEXICON]
@@ -158,16 +158,22 @@ class Tagger:
         """The language of each text and its share of the words' probabilities; ``und`` without letters."""
         rows = [WORD.findall(t.lower()) for t in texts]
         if len(self.known) > 200_000:
-            self.known, self.rows = {}, []
-        for w in set().union(*rows).difference(self.known):
-            self.known[w] = len(self.rows)
-            self.rows.append((self.weights[0][features(w)].sum(0) + self.weights[1] * self.use(w)).astype(np.float32))
+            self.known, self.rows = {}, self.rows[:0]
+        new = list(set().union(*rows).difference(self.known))
+        if new:
+            self.known.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
+            cells = [features(w) for w in new]
+            starts = np.cumsum([0, *map(len, cells[:-1])])
+            weights = np.add.reduceat(self.weights[0][[c for x in cells for c in x]], starts)
+            lexicon_cells = [zlib.crc32(w.encode("utf-8", "replace")) % LEXICON for w in new]
+            weights = weights + self.weights[1] * self.table[lexicon_cells]
+            self.rows = np.concatenate([self.rows, weights.astype(np.float32)])
         full = [i for i, r in enumerate(rows) if r]
         names, shares = ["und"] * len(texts), [0.0] * len(texts)
         if full:
             at = np.fromiter((self.known[w] for i in full for w in rows[i]), np.int64)
             ends = np.cumsum([len(rows[i]) for i in full])
-            found, _ = forward_backward(np.array(self.rows)[at], ends, self.weights[2])
+            found, _ = forward_backward(self.rows[at], ends, self.weights[2])
             share = np.add.reduceat(found, np.append(0, ends[:-1])) / np.diff(ends, prepend=0)[:, None]
             for i, s in zip(full, share):
                 names[i], shares[i] = self.languages[int(s.argmax())], float(min(1, s.max()))
