@@ -26,11 +26,27 @@ CELLS, LEXICON = 1 << 16, 1 << 15
 STEPS = 64  # words that are followed one by one; blocks of them run side by side
 
 
-def features(word: str) -> list[int]:
-    """Cells of a word's affixes and trigrams."""
-    w = f"^{word[:40]}$"
-    parts = {w[:2], w[:3], w[:4], w[-2:], w[-3:], w[-4:], *(w[i:i + 3] for i in range(1, len(w) - 3))}
-    return [zlib.crc32(p.encode("utf-8", "replace")) % CELLS for p in sorted(parts)]
+def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Cells of the words' trigrams, beginnings and endings, and the number of the word that each belongs to."""
+    edged = [f"^{w[:40]}$" for w in words]
+    letters = np.frombuffer("".join(edged).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    sizes = np.fromiter(map(len, edged), np.int64, len(edged))
+    ends = np.cumsum(sizes)
+    of = np.arange(len(words))
+
+    def cells(at: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+        h = np.full(len(at), n, np.uint64)
+        for i in range(n):
+            h = (h ^ letters[np.minimum(at + i, ends[owner] - 1)]) * np.uint64(0x9E3779B97F4A7C15)
+            h ^= h >> np.uint64(32)
+        return (h % np.uint64(CELLS)).astype(np.int64)
+
+    inner = np.repeat(of, sizes - 2)
+    trigrams = np.arange(len(inner)) + 2 * inner
+    starts = ends - sizes
+    return (np.concatenate([cells(trigrams, inner, 3), *(
+        cells(at, of, n) for n in (2, 4) for at in (starts, np.maximum(starts, ends - n)))]),
+        np.concatenate([inner, of, of, of, of]))
 
 
 def lexicon(docs: DataFrame, languages: list[str]) -> np.ndarray:
@@ -56,8 +72,9 @@ def lexicon(docs: DataFrame, languages: list[str]) -> np.ndarray:
     return np.clip(use - use.mean(1, keepdims=True), -4, 4)
 
 
-def forward_backward(scores: np.ndarray, ends: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's language probabilities, and the expected moves between languages.
+def forward_backward(scores: np.ndarray, ends: np.ndarray, moves: np.ndarray,
+                     learning: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's language probabilities, and when ``learning`` the expected moves between languages.
 
     ``scores`` holds a row of weights per word, ``ends`` where each text ends,
     ``moves`` the weights of transitions.  Texts are laid out in blocks; what a
@@ -69,18 +86,20 @@ def forward_backward(scores: np.ndarray, ends: np.ndarray, moves: np.ndarray) ->
     first = np.append(0, np.cumsum(blocks))
     n, size = int(first[-1]), scores.shape[1]
     text = np.repeat(np.arange(len(ends)), ends - starts)
-    place = np.arange(len(scores)) - starts[text] + first[:-1][text] * STEPS
-    e = np.ones((n * STEPS, size))
+    nth = np.arange(len(scores)) - starts[text]
+    place = nth % STEPS * n + nth // STEPS + first[:-1][text]
+    e = np.ones((STEPS * n, size))
     e[place] = np.exp(scores - scores.max(1, keepdims=True)) + 1e-12
-    real = np.zeros(n * STEPS, bool)
+    real = np.zeros((STEPS * n, 1), bool)
     real[place] = True
-    e, real = e.reshape(n, STEPS, size), real.reshape(n, STEPS)
+    e, real = e.reshape(STEPS, n, size), real.reshape(STEPS, n, 1)
     t = np.exp(moves)
     whole = np.broadcast_to(np.eye(size), (n, size, size)).copy()
     for k in range(STEPS):
-        on = real[:, k]
-        whole[on] = whole[on] @ t * e[on, k][:, None, :]
-        whole /= whole.max((1, 2), keepdims=True)
+        new = (whole.reshape(-1, size) @ t).reshape(n, size, size) * e[k][:, None, :]
+        whole = np.where(real[k][:, None], new, whole)
+        if k % 8 == 7:
+            whole /= whole.max((1, 2), keepdims=True)
     before, after = np.ones((n, size)), np.ones((n, size))
     for k in range(1, int(blocks.max(initial=0))):
         at = first[:-1][blocks > k] + k
@@ -89,21 +108,23 @@ def forward_backward(scores: np.ndarray, ends: np.ndarray, moves: np.ndarray) ->
         at = first[1:][blocks > k] - 1 - k
         after[at] = np.einsum("nij,nj->ni", whole[at + 1], after[at + 1])
         after[at] /= after[at].sum(1, keepdims=True)
-    a = np.empty((n, STEPS + 1, size))
-    a[:, 0] = before
+    a = np.empty((STEPS + 1, n, size))
+    a[0] = before
+    one = np.ones((size, 1))  # sums rows faster than sum() does
     for k in range(STEPS):
-        new = a[:, k] @ t * e[:, k]
-        a[:, k + 1] = np.where(real[:, k, None], new / new.sum(1, keepdims=True), a[:, k])
-    found, moved, b = np.empty((n, STEPS, size)), np.zeros((size, size)), after
+        new = a[k] @ t * e[k]
+        a[k + 1] = np.where(real[k], new / (new @ one), a[k])
+    found, moved, b = np.empty((STEPS, n, size)), np.zeros((size, size)), after
     for k in range(STEPS - 1, -1, -1):
-        p = a[:, k + 1] * b
-        found[:, k] = p / p.sum(1, keepdims=True)
-        on = real[:, k]
-        ahead = e[:, k] * b
-        pair = a[on, k][:, :, None] * t * ahead[on][:, None, :]
-        moved += (pair / pair.sum((1, 2), keepdims=True)).sum(0)
+        p = a[k + 1] * b
+        found[k] = p / (p @ one)
+        ahead = e[k] * b
+        if learning:
+            on = real[k, :, 0]
+            pair = a[k, on][:, :, None] * t * ahead[on][:, None, :]
+            moved += (pair / pair.sum((1, 2), keepdims=True)).sum(0)
         new = ahead @ t.T
-        b = np.where(on[:, None], new / new.sum(1, keepdims=True), b)
+        b = np.where(real[k], new / (new @ one), b)
     return found.reshape(-1, size)[place], moved
 
 
@@ -136,9 +157,7 @@ class Tagger:
                 truth = np.repeat([y for _, y in rows], [len(r) for r, _ in rows])
                 ends = np.cumsum([len(r) for r, _ in rows])
                 ends = np.unique(np.append(ends[chain - 1::chain], ends[-1]))
-                cells = [features(w) for w in words]
-                of = np.repeat(np.arange(len(words)), [len(c) for c in cells])
-                flat = np.fromiter((c for x in cells for c in x), np.int64, len(of))
+                flat, of = features(words)
                 use = np.array([self.use(w) for w in words])
                 w, scale, moves = self.weights
                 scores = np.stack([np.bincount(of, w[flat, y], len(words)) for y in range(size)], 1) + scale * use
@@ -162,9 +181,8 @@ class Tagger:
         new = list(set().union(*rows).difference(self.known))
         if new:
             self.known.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
-            cells = [features(w) for w in new]
-            starts = np.cumsum([0, *map(len, cells[:-1])])
-            weights = np.add.reduceat(self.weights[0][[c for x in cells for c in x]], starts)
+            cells, of = features(new)
+            weights = np.stack([np.bincount(of, w[cells], len(new)) for w in self.weights[0].T], 1)
             lexicon_cells = [zlib.crc32(w.encode("utf-8", "replace")) % LEXICON for w in new]
             weights = weights + self.weights[1] * self.table[lexicon_cells]
             self.rows = np.concatenate([self.rows, weights.astype(np.float32)])
@@ -173,7 +191,7 @@ class Tagger:
         if full:
             at = np.fromiter((self.known[w] for i in full for w in rows[i]), np.int64)
             ends = np.cumsum([len(rows[i]) for i in full])
-            found, _ = forward_backward(self.rows[at], ends, self.weights[2])
+            found, _ = forward_backward(self.rows[at], ends, self.weights[2], learning=False)
             share = np.add.reduceat(found, np.append(0, ends[:-1])) / np.diff(ends, prepend=0)[:, None]
             for i, s in zip(full, share):
                 names[i], shares[i] = self.languages[int(s.argmax())], float(min(1, s.max()))
@@ -191,10 +209,14 @@ def identify(docs: DataFrame, folds: int = 3, held_out: int = 1, per_language: i
     """
     away = F.coalesce(remainder("doc_id", folds) == held_out, F.lit(False))
     learned = docs.where(~away & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    languages = sorted(r.lang for r in learned.select("lang").distinct().collect())
+    counts = dict(learned.groupBy("lang").count().collect())  # one row for each language
+    languages = sorted(counts)
     if languages:
-        by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-        ids = (learned.select("doc_id", "lang").withColumn("nth", F.row_number().over(by_hash))
+        by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
+        # About four times as many as wanted reach the ranking, however common a language is.
+        share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 4 * per_language / n))))
+        few = learned.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+        ids = (few.select("doc_id", "lang").withColumn("nth", F.row_number().over(by_hash))
                .where(F.col("nth") <= per_language).select(F.col("doc_id").alias("sampled")))
         sample = learned.join(F.broadcast(ids), F.col("doc_id") == F.col("sampled")).select("text", "lang").collect()
         tagger = Tagger(languages, lexicon(learned, languages)).fit(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -17,6 +18,11 @@ import numpy as np
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # Words with the one space before them, and runs of white space.
 WORDS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# The same, with letters cut off before an ASCII character that is none, where patterns with separate contractions
+# end a piece too.
+FINER = re.compile(rf" ?[{LETTERS}]+(?=[\0-@\[-`{{-\x7f]|\Z)|{WORDS.pattern}")
+PLAIN = re.compile(rf" ?[{LETTERS}]+")
 
 
 class WordCache:
@@ -26,14 +32,16 @@ class WordCache:
     generations of at most ``limit`` words and one batch bound the memory.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 120_000):
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], words: re.Pattern = WORDS,
+                 limit: int = 120_000):
         self.encode_new = encode_new
+        self.words = words
         self.limit = limit
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [WORDS.findall(t) for t in texts]
+        split = [self.words.findall(t) for t in texts]
         missing = []
         for word in set().union(*split).difference(self.young):
             ids = self.old.get(word)
@@ -51,7 +59,12 @@ class WordCache:
 
 
 class LibraryTokenizer:
-    """A tokenizer file of the ``tokenizers`` library; special tokens in a text are ordinary text."""
+    """A tokenizer file of the ``tokenizers`` library; special tokens in a text are ordinary text.
+
+    A word of Latin letters is one piece for the tokenizer's pattern, so it goes
+    to the tokenizer's model at once, in the form that the steps before the
+    model would give it.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -59,10 +72,31 @@ class LibraryTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.cache = WordCache(self._encode_new)
+        self.forms = {c: self._form(chr(c)) for c in range(256) if PLAIN.fullmatch(chr(c))}
+        self.forms[ord(" ")] = self._form(" a").removesuffix(self._form("a"))
+        self.cache = WordCache(self._encode_new, FINER)
         self.encode = self.cache.encode
 
-    def _encode_new(self, words: list[str], together: int = 1000) -> list[bytes]:
+    def _form(self, word: str) -> str:
+        """A word as the tokenizer's model sees it."""
+        normalizer = self.tokenizer.normalizer
+        word = normalizer.normalize_str(word) if normalizer else word
+        (form, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(word)
+        return form
+
+    def _encode_new(self, words: list[str]) -> list[bytes]:
+        tokenize, forms, pack = self.tokenizer.model.tokenize, self.forms, struct.pack
+        out: list[bytes | None] = []
+        for w in words:
+            if PLAIN.fullmatch(w):
+                ids = [t.id for t in tokenize(w.translate(forms))]
+                out.append(pack(f"<{len(ids)}I", *ids))
+            else:
+                out.append(None)
+        others = iter(self._encode_others([w for w, ids in zip(words, out) if ids is None]))
+        return [next(others) if ids is None else ids for ids in out]
+
+    def _encode_others(self, words: list[str], together: int = 1000) -> list[bytes]:
         out: list[bytes] = []
         for i in range(0, len(words), together):
             group = words[i:i + together]
