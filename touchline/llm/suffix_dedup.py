@@ -1,12 +1,14 @@
 """Removing every passage that also occurs elsewhere, exactly, through suffix arrays.
 
 All windows of ``length`` bytes of all texts are compared.  Consecutive windows
-that have the same smallest hash of a few letters at the same place form a
-stretch.  Equal windows always lie in stretches with the same hash, so only
-stretches whose hash occurs again can hold a repeat, and only these are compared:
+that have the same smallest hash of a few letters at the same place, all in their
+first or all in their second half, form a stretch.  Such windows have more than
+half of their bytes in common, and the hash of these is the stretch's key.  Equal
+windows always lie in stretches with the same key, so only stretches whose key
+occurs again can hold a repeat, and only these are compared:
 
 1. A stretch that occurs as a whole more than once is repeated throughout.
-2. Different stretches with the same hash are cut into blocks that line up at
+2. Different stretches with the same key are cut into blocks that line up at
    the place of the hash.  A suffix array over the blocks shows which runs of
    blocks occur twice; the few bytes before and after such runs decide about
    the windows that do not start at a block.
@@ -55,15 +57,22 @@ def sliding_minimum(a: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """First window, number of windows, place of the smallest hash after the first window, and that hash."""
+    """First window, number of windows, place of the smallest hash after the first window, and key."""
+    last = length - GRAM  # where a smallest hash can be at most
+    half = last // 2 + 1
+    bits = np.uint64((CHUNK + length).bit_length())
     for base in range(0, len(data) - length + 1, CHUNK):
         h = gram_hashes(data[base:base + CHUNK + length - 1])
-        bits = np.uint64(len(h).bit_length())
         place = np.arange(len(h), dtype=np.uint64)
-        low = sliding_minimum(h >> bits << bits | place, length - GRAM + 1) & ((np.uint64(1) << bits) - np.uint64(1))
-        start = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
-        at = low[start].astype(np.int64)
-        yield base + start, np.diff(np.append(start, len(low))), at - start, h[at].view(np.int64)
+        low = sliding_minimum(h >> bits << bits | place, last + 1) & ((np.uint64(1) << bits) - np.uint64(1))
+        low = low.astype(np.int64)
+        second = low - np.arange(len(low)) >= half
+        start = np.flatnonzero(np.append(True, (low[1:] != low[:-1]) | (second[1:] != second[:-1])))
+        at, second = low[start], second[start]
+        common = base + at - second * half
+        end = base + at - np.where(second, last, half - 1) + length
+        keys = [xxhash.xxh3_64_intdigest(data[a:b], int(s)) for a, b, s in zip(common.tolist(), end.tolist(), second)]
+        yield base + start, np.diff(np.append(start, len(low))), at - start, np.array(keys, np.uint64).view(np.int64)
 
 
 def repeated_windows(keys: np.ndarray, texts: list[bytes], places: np.ndarray, length: int) -> np.ndarray:
