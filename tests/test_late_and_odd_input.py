@@ -6,10 +6,13 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-from touchline.plans import feeds, valuation
+from pyspark.sql import functions as F
+
+from touchline.plans import feeds, players, valuation
 from touchline.sources.csv_io import KEEP_TEXT
 from touchline.sources.feeds import classify
 from touchline.sources.store import publish
+from touchline.sources.tables import read_table
 from touchline.streaming.concessions import concession_totals, start_concession_totals
 
 PAYLOAD = "payload_id long, endpoint string, league_id string, request_team_id string, fetched_at timestamp_ntz, body string"
@@ -58,3 +61,11 @@ def test_a_squad_lists_all_its_players_by_gap(spark, sf0001, tmp_path):
     rows = valuation.squad_best_deals(spark, sf0001, root=str(tmp_path)).collect()
     gaps = [r.value_gap_pct for r in rows]
     assert rows and gaps == sorted(gaps, reverse=True) and [r.rank for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_tied_deliveries_do_not_depend_on_row_order(spark, odd_dir):
+    rows = read_table(spark, odd_dir, "player_match_stats")
+    other = rows.repartition(5).orderBy(F.rand(3))
+    first, second = players.current_match_rows(rows), players.current_match_rows(other)
+    assert first.count() == second.count() > 0
+    assert first.exceptAll(second).isEmpty()

@@ -68,4 +68,5 @@ WITH v AS (
     AND NOT coalesce(save_percentage < 0 OR save_percentage > 1, false))
 SELECT """ + ", ".join(PUBLISHED_COLUMNS) + """ FROM v
 QUALIFY row_number() OVER (PARTITION BY player_id, match_id ORDER BY ingested_at DESC NULLS LAST,
-        minutes_played DESC NULLS LAST, goals DESC NULLS LAST, market_value_eur DESC NULLS LAST) = 1"""
+        minutes_played DESC NULLS LAST, goals DESC NULLS LAST, market_value_eur DESC NULLS LAST,
+        assists DESC NULLS LAST) = 1"""

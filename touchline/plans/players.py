@@ -31,9 +31,9 @@ def clean_match_rows(raw: DataFrame) -> DataFrame:
 
 
 # Deliveries of one match with the same ingested_at are ordered by these
-# (the fields corrections change), so the choice never depends on partitioning
-# while a query still reads only the columns it needs.
-DELIVERY_TIEBREAK = ["minutes_played", "goals", "market_value_eur"]
+# (the fields corrections change) and then by a hash of the whole row, so the
+# choice never depends on the order in which rows are read.
+DELIVERY_TIEBREAK = ["minutes_played", "goals", "market_value_eur", "assists"]
 
 
 def delivery_order() -> list[Column]:
@@ -47,7 +47,9 @@ def current_match_rows(raw: DataFrame, clean: bool = True) -> DataFrame:
     ``clean`` turns floating NaN into NULL.
     """
     rows = clean_match_rows(raw) if clean else raw
-    return latest_per_key(rows, ["player_id", "match_id"], delivery_order())
+    # The hash leaves out NULLs, so where they are is hashed as well.
+    whole_row = F.xxhash64(*rows.columns, *(F.isnull(c) for c in rows.columns))
+    return latest_per_key(rows, ["player_id", "match_id"], [*delivery_order(), whole_row])
 
 
 def read_current_match_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -454,7 +456,8 @@ CURRENT_ROWS_SQL = """
 cur AS (
   SELECT * FROM (SELECT DISTINCT * FROM player_match_stats)
   QUALIFY row_number() OVER (PARTITION BY player_id, match_id ORDER BY ingested_at DESC NULLS LAST,
-          minutes_played DESC NULLS LAST, goals DESC NULLS LAST, market_value_eur DESC NULLS LAST) = 1
+          minutes_played DESC NULLS LAST, goals DESC NULLS LAST, market_value_eur DESC NULLS LAST,
+        assists DESC NULLS LAST) = 1
 )"""
 
 PLAYER_ROLLUP_CTE_SQL = CURRENT_ROWS_SQL + """,

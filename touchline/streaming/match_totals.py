@@ -64,7 +64,7 @@ def update_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         current = {int(k): (int(i), vv, gg, aa, mm) for k, i, vv, gg, aa, mm in zip(m, ing, mv, g, a, mins)}
 
     def order(d):
-        return (d[0], _rank(d[4]), _rank(d[2]), _rank(d[1]))
+        return (d[0], _rank(d[4]), _rank(d[2]), _rank(d[1]), _rank(d[3]))
 
     for pdf in batches:
         for row in pdf.itertuples(index=False):
