@@ -74,7 +74,7 @@ class LibraryTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.forms = {c: self._form(chr(c)) for c in range(256) if PLAIN.fullmatch(chr(c))}
         self.forms[ord(" ")] = self._form(" a").removesuffix(self._form("a"))
-        self.cache = WordCache(self._encode_new, FINER)
+        self.cache = WordCache(self._encode_new, FINER, limit=300_000)
         self.encode = self.cache.encode
 
     def _form(self, word: str) -> str:
