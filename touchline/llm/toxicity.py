@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou"}
 SIGNS = re.escape("".join(STANDS_FOR))
 # A run of letters and the signs within it, or single letters set apart.
-SPACED = re.compile(rf"(?<!\w)(?:[^\W_][ .\-_*]){{2,}}[^\W_](?!\w)")
+SPACED = re.compile(r"\b(?:[^\W_][ .\-_*]){2,}[^\W_]\b")
 WORD = re.compile(rf"[^\W_](?:[\w{SIGNS}]*[\w@$!€])?|[@$!€][\w{SIGNS}]*[^\W\d_]")
 PLAIN = re.compile(r"[^\W\d_]+")
 REPEATED = re.compile(r"(.)\1\1")
@@ -42,30 +42,19 @@ def letter_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """How often each letter follows each two others, over all plain words of all texts."""
     def count(batches: Iterable[list]) -> np.ndarray:
         total = np.zeros(LETTERS ** 3, np.int64)
-        code = {}
-
-        def add(words: Counter) -> None:
-            chars = "".join("^^" + w + "^" for w in words)
-            if not chars:
-                return
-            for c in set(chars).difference(code):
-                code[c] = symbol(c)
-            s = np.fromiter(map(code.__getitem__, chars), np.int64, len(chars))
-            times = np.repeat(np.fromiter(words.values(), np.int64), [len(w) + 3 for w in words])
-            inside = s[:-1] + s[1:] != 0  # not across words
-            keep = np.append(inside[1:], False)[:len(s) - 2] | inside[:-1]
-            at = (s[:-2] * LETTERS + s[1:-1]) * LETTERS + s[2:]
-            np.add.at(total, at[keep], times[2:][keep])
-
-        words: Counter = Counter()
+        symbols = np.full(0x110000, -1, np.int8)  # by code point, filled in as they occur; 0 between words
         for texts, in batches:
-            for t in texts:
-                if t:
-                    words.update(PLAIN.findall(t.lower()))
-            if len(words) > 100_000:
-                add(words)
-                words.clear()
-        add(words)
+            text = "\n\n" + "\n".join(t for t in texts if t).lower() + "\n"
+            codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+            for i in range(0, len(codes) - 2, 1 << 20):
+                part = codes[i:i + (1 << 20) + 2]
+                for c in np.unique(part[symbols[part] < 0]).tolist():
+                    symbols[c] = symbol(chr(c)) if PLAIN.match(chr(c)) else 0
+                s = symbols[part].astype(np.int32)
+                first, second, third = s[:-2], s[1:-1], s[2:]
+                inside = (second != 0) | (third != 0)
+                at = (np.where(second != 0, first, 0) * LETTERS + second) * LETTERS + third
+                total += np.bincount(at[inside], minlength=LETTERS ** 3)
         return total
 
     return sum_over_texts(docs.select(F.col(f"`{text_col}`")), count, LETTERS ** 3)
@@ -99,20 +88,33 @@ class Channel:
             ways = new or ways
         return max((cost + float(log[a, b, 0]), done) for (a, b), (cost, done) in ways.items())[1]
 
-    def words(self, text: str, known: dict[str, str]) -> set[str]:
-        """The distinct words of a text, disguised ones restored."""
+    def plain(self, word: str) -> str:
+        """The word itself where nothing in it looks disguised, else what it stands for."""
+        return word if word.isalpha() and not REPEATED.search(word) or word.isdecimal() else self.restore(word)
+
+
+class WordFeatures(dict):
+    """What ``make`` returns for the words of a piece of text without white space, remembered by piece.
+
+    Letters set apart are one word; their key begins with a space.
+    """
+
+    def __init__(self, make: Callable[[str], Iterable[int]], most: int = 400_000):
+        super().__init__()
+        self.make, self.most = make, most
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        words = [piece[1:]] if piece[0] == " " else WORD.findall(piece)
+        found = self[piece] = tuple(chain.from_iterable(map(self.make, words)))
+        return found
+
+    def of(self, text: str) -> set[int]:
+        """The features of all words of a text."""
+        if len(self) > self.most:
+            self.clear()
         text = text.lower()
-        found = set(WORD.findall(text)).union(SPACED.findall(text))
-        out = set()
-        for w in found:
-            r = known.get(w)
-            if r is None:
-                plain = w.isalpha() and not REPEATED.search(w) or w.isdecimal()
-                r = known[w] = w if plain else self.restore(w)
-            out.add(r)
-        if len(known) > 150_000:
-            known.clear()
-        return out
+        pieces = set(text.split()).union([" " + w for w in SPACED.findall(text)])
+        return set(chain.from_iterable(map(self.__getitem__, pieces)))
 
 
 CELLS = 1 << 17
@@ -127,10 +129,11 @@ def beginnings(word: str) -> list[int]:
 def telling(channel: Channel, sample: DataFrame, most: int = 3000) -> dict[int, int]:
     """Word beginnings that tell toxic documents from others best, numbered from 0."""
     def count(batches: Iterable[list]) -> np.ndarray:
-        total, known = np.zeros(2 * CELLS + 2, np.int64), {}
+        total = np.zeros(2 * CELLS + 2, np.int64)
+        features = WordFeatures(lambda w: beginnings(channel.plain(w)))
         for texts, labels in batches:
             for text, label in zip(texts, labels):
-                cells = {c for w in channel.words(text or "", known) for c in beginnings(w)}
+                cells = features.of(text or "")
                 total[np.fromiter(cells, np.int64, len(cells)) * 2 + label] += 1
                 total[2 * CELLS + label] += 1
         return total
@@ -168,30 +171,16 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: int =
     channel = Channel(letter_counts(docs))
     sample = labelled_sample(docs, labels, label, remainder("doc_id", folds) == held_out, most_labels)
     place = telling(channel, sample)
-    known: dict[str, list[int]] = {}
-    restored: dict[str, str] = {}
-
-    def features(text: str) -> list[int]:
-        out: set[int] = set()
-        for w in channel.words(text, restored):
-            f = known.get(w)
-            if f is None:
-                f = known[w] = [place[c] for c in beginnings(w) if c in place]
-            if f:
-                out.update(f)
-        if len(known) > 150_000:
-            known.clear()
-        return sorted(out)
+    features = WordFeatures(lambda w: [place[c] for c in beginnings(channel.plain(w)) if c in place])
 
     def collect(_: pa.Array, texts: list[str]) -> dict:
-        return {"features": [features(t) for t in texts]}
+        return {"features": [sorted(features.of(t)) for t in texts]}
 
     rows = [(r.features, r.label) for r in map_texts(sample, collect, "features array<int>", "label").collect()]
     w, b = fit(rows, max(len(place), 1)) if rows else (np.zeros(1), -np.inf)
-    known.clear()
 
     def scores(texts: list[str]) -> np.ndarray:
-        logits = np.array([b + w[f].sum() if (f := features(t)) else b for t in texts])
+        logits = np.array([b + w[f].sum() if (f := sorted(features.of(t))) else b for t in texts])
         return 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
 
     return scores
