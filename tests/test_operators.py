@@ -51,7 +51,7 @@ def test_best_and_top_n_ties_by_key(spark):
     top = [(r.g, r.id, r["rank"]) for r in top_n_per_group(df, ["g"], [("s", True), ("id", False)], 2)
            .orderBy("g", "rank").collect()]
     assert top == [("A", 1, 1), ("A", 2, 2), ("B", 5, 1), ("B", 4, 2)]
-    assert [r.id for r in preview_rows(df, [("id", True)], 2).collect()] == [5, 4]
+    assert [r.id for r in preview_rows(df, [F.desc("id")], 2).collect()] == [5, 4]
 
 
 def test_table_scalar(spark):

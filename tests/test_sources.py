@@ -18,7 +18,7 @@ def test_csv_round_trip_with_awkward_names(spark, tmp_path):
     back = csv_scan(spark, path, schema)
     assert back.columns == ["Game", "Cost Per 30s Ad", "Average U.S. Viewers"]
     got = sorted((r[0], r[1], r[2]) for r in back.collect())
-    assert got == sorted([("I", "42,000", 24430000), ("II", ' "quoted" ', None), ("III", None, 1)])
+    assert got == rows
 
 
 def test_nested_columns_are_written_as_json(spark, tmp_path):

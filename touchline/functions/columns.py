@@ -104,11 +104,17 @@ def money_label(c: str | Column) -> Column:
 
 
 def euro_label(c: str | Column) -> Column:
-    """Compact euro label: ``€12.3M`` from a million, ``€450K`` from a thousand."""
-    v = col_of(c).cast("double")
-    return (F.when(F.abs(v) >= 1e6, F.concat(F.lit("€"), _fixed(v / 1e6, 1), F.lit("M")))
-            .when(F.abs(v) >= 1e3, F.concat(F.lit("€"), _fixed(v / 1e3, 0), F.lit("K")))
-            .otherwise(F.concat(F.lit("€"), _fixed(v, 0))))
+    """Compact label of whole euros: ``€12.4M`` from a million, ``€450K`` from a thousand, else ``€7``.
+
+    Exact halves round up; the unit is chosen before rounding.
+    """
+    v = col_of(c).cast("decimal(20,0)")
+
+    def units(size: int, digits: int) -> Column:
+        return F.round(v / F.lit(size).cast("decimal(7,0)"), digits).cast(f"decimal(22,{digits})").cast("string")
+
+    return F.concat(F.lit("€"), F.when(F.abs(v) >= 1_000_000, F.concat(units(1_000_000, 1), F.lit("M")))
+                    .when(F.abs(v) >= 1_000, F.concat(units(1_000, 0), F.lit("K"))).otherwise(v.cast("string")))
 
 
 def percent_label(c: str | Column, digits: int = 1) -> Column:
@@ -118,7 +124,7 @@ def percent_label(c: str | Column, digits: int = 1) -> Column:
 
 def thousands_label(c: str | Column) -> Column:
     """Whole number with thousands commas."""
-    return F.format_number(col_of(c).cast("double"), 0)
+    return F.format_number(col_of(c), 0)
 
 
 def nested_default(c: str | Column, default) -> Column:

@@ -64,13 +64,6 @@ def null_profile(df: DataFrame, nonzero_only: bool = False) -> DataFrame:
     return out.where(F.col("null_count") > 0) if nonzero_only else out
 
 
-def _moments(long: DataFrame) -> DataFrame:
-    """count, mean, sample deviation, min and max per column of ``(column_name, value)`` rows."""
-    return long.groupBy("column_name").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-
-
 def long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(column_name, value)`` for every non-missing numeric cell."""
     cells = [F.struct(F.lit(c).alias("column_name"),
@@ -78,13 +71,14 @@ def long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(F.inline(F.array(*cells))).where(F.col("value").isNotNull())
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) -> DataFrame:
-    """Exact quantiles, linearly interpolated at position ``q·(n − 1)`` of the sorted values.
+def group_quantiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:
+    """Exact quantiles per group, linearly interpolated at position ``q·(n − 1)`` of the sorted values.
 
-    One row per column with one ``q<index>`` column per requested quantile.
+    Groups and values must not be NULL.  One row per group with one
+    ``q<index>`` column per requested quantile.
     """
-    counts = long_values(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    ranked = prefix_counts(counts, ["column_name"], "value", "cnt")
+    counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt"))
+    ranked = prefix_counts(counts, groups, value, "cnt")
 
     def covers(rank: Column) -> Column:
         # A distinct value occupies the 0-based ranks [less, less + cnt - 1].
@@ -94,38 +88,46 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) ->
     for j, q in enumerate(qs):
         pos = F.lit(float(q)) * (F.col("n") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
-        picks += [F.max(F.when(covers(lo), F.col("value"))).alias(f"_lo{j}"),
-                  F.max(F.when(covers(hi), F.col("value"))).alias(f"_hi{j}"),
+        picks += [F.max(F.when(covers(lo), F.col(value))).alias(f"_lo{j}"),
+                  F.max(F.when(covers(hi), F.col(value))).alias(f"_hi{j}"),
                   F.max(pos - lo).alias(f"_frac{j}")]
-    per_col = ranked.groupBy("column_name").agg(*picks)
-    return per_col.select("column_name", *[
+    return ranked.groupBy(*groups).agg(*picks).select(*groups, *[
         (F.col(f"_lo{j}") + F.col(f"_frac{j}") * (F.col(f"_hi{j}") - F.col(f"_lo{j}"))).alias(f"q{j}")
         for j in range(len(qs))])
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) -> DataFrame:
+    """Exact quantiles of numeric columns: one row per ``column_name`` that has values."""
+    return group_quantiles(long_values(df, cols), ["column_name"], "value", qs)
+
+
 def describe_numeric(df: DataFrame, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample deviation, min, quartiles and max of every numeric column.
 
-    The table is read once into ``(column_name, value)`` rows, so the plan has
-    the same few aggregates however wide the table is; a column with no
-    values still gets its row (count 0, NULL elsewhere).  ``approx`` uses
-    Spark's mergeable quantile sketch (rank error at most ``1/accuracy`` of
-    the count) instead of exact ranks.
+    One aggregate over the table as it is gives all but the exact quartiles;
+    only for those are its cells turned into rows.  A column with no values
+    still gets its row (count 0, NULL elsewhere).  ``approx`` takes quartiles
+    from Spark's mergeable quantile sketch (rank error at most ``1/accuracy``
+    of the count) in the same aggregate.
     """
     cols = numeric_columns(df)
-    long = long_values(df, cols)
-    moments = _moments(long)
+    if not cols:
+        return df.sparkSession.createDataFrame([], "column_name string, count long, mean double, std double, "
+                                                   "min double, p25 double, p50 double, p75 double, max double")
+    aggs = []
+    for i, c in enumerate(cols):
+        v = F.when(~missing(df, c), quoted(c).cast("double"))
+        quart = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy) if approx else F.lit(None).cast("array<double>")
+        aggs.append(F.struct(F.lit(c).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"),
+                             F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"),
+                             quart.alias("q")).alias(f"c{i}"))
+    out = _long_rows(df.agg(*aggs), [F.col(f"c{i}") for i in range(len(cols))])
     if approx:
-        quart = long.groupBy("column_name").agg(
-            F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q")).select(
-            "column_name", F.col("_q")[0].alias("q0"), F.col("_q")[1].alias("q1"), F.col("_q")[2].alias("q2"))
+        out = out.withColumns({f"q{j}": F.get("q", F.lit(j)) for j in range(3)})
     else:
-        quart = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    out = F.broadcast(names).join(moments, "column_name", "left").join(quart, "column_name", "left")
-    return out.select("column_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"), "mean",
-                      "std", "min", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"),
-                      "max")
+        out = out.join(exact_quantiles(df, cols, [0.25, 0.5, 0.75]), "column_name", "left")
+    return out.select("column_name", "count", "mean", "std", "min", F.col("q0").alias("p25"),
+                      F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max")
 
 
 def key_audit(df: DataFrame, table_name: str, text_limits: Mapping[str, int] | None = None) -> DataFrame:

@@ -167,6 +167,6 @@ def rank_dimension(df: DataFrame, order: Sequence[tuple[str | Column, bool]], ra
     return df.withColumn(rank_col, F.row_number().over(w.orderBy(*_order(order))).cast("int"))
 
 
-def preview_rows(df: DataFrame, order: Sequence[tuple[str | Column, bool]], n: int = 5) -> DataFrame:
+def preview_rows(df: DataFrame, order: Sequence[Column], n: int = 5) -> DataFrame:
     """The first ``n`` rows under an explicit order (a DataFrame has no row order of its own)."""
-    return df.orderBy(*_order(order)).limit(n)
+    return df.orderBy(*order).limit(n)

@@ -132,6 +132,27 @@ def gate_hour_profile(spark: SparkSession, base: str) -> DataFrame:
     return gate_hour_profile_from(gate_waits(spark, base))
 
 
+def gate_overload_from(entries: DataFrame, gates: DataFrame) -> DataFrame:
+    hours = entries.groupBy("gate_id", "event_date", "entry_hour").agg(F.sum("fans_entered").alias("fans"))
+    capacity = F.col("max_capacity_per_hour")
+    # The greatest of these is the fullest hour, and of equally full ones the earliest.
+    hour = F.struct("fans", (-F.unix_date("event_date")).alias("day"), (-F.col("entry_hour")).alias("hour"))
+    per_gate = hours.join(gates.select("gate_id", "max_capacity_per_hour"), "gate_id").groupBy("gate_id").agg(
+        F.count(F.lit(1)).alias("open_hours"), F.count_if(F.col("fans") > capacity).alias("hours_over"),
+        F.max(hour).alias("peak"))
+    zero = F.lit(0).cast("long")
+    return gates.join(per_gate, "gate_id", "left").select(
+        "gate_id", "gate_name", "max_capacity_per_hour", F.coalesce("open_hours", zero).alias("open_hours"),
+        F.coalesce("hours_over", zero).alias("hours_over"), F.col("peak.fans").alias("peak_fans"),
+        F.date_from_unix_date(-F.col("peak.day")).alias("peak_date"), (-F.col("peak.hour")).alias("peak_hour"),
+        (F.try_divide(F.col("peak.fans").cast("double"), capacity.cast("double")) * F.lit(100.0)).alias("peak_load_pct"))
+
+
+def gate_overload(spark: SparkSession, base: str) -> DataFrame:
+    """How often each gate takes in more fans in an hour than it is built for, and its fullest hour."""
+    return gate_overload_from(loaded(spark, base, "ops_gate_entries"), loaded(spark, base, "ops_gates"))
+
+
 def staffing_cost_from(staffing: DataFrame, departments: DataFrame, vendors: DataFrame) -> DataFrame:
     """Crew cost rows (workers × hours × rate, exact decimal) with department and vendor names.
 
@@ -151,13 +172,62 @@ def budget_variance_from(budgets: DataFrame, departments: DataFrame) -> DataFram
     The percent follows SQL decimal rounding (half away from zero); a zero
     budget gives NULL rather than an error.
     """
-    variance = (F.col("actual_amount") - F.col("budgeted_amount")).cast("decimal(15,2)")
+    variance = (F.col("actual_amount") - F.col("budgeted_amount")).cast("decimal(21,2)")
     pct = F.try_divide(variance * F.lit(100).cast("decimal(3,0)"), F.col("budgeted_amount")).cast("decimal(12,2)")
     return (budgets.join(departments.select("department_id", "department_name"), "department_id", "inner")
             .select("department_name", "budgeted_amount", "actual_amount", variance.alias("variance_amount"),
                     pct.alias("variance_pct")))
 
 
+def _parties(spark: SparkSession, base: str, kind: str) -> DataFrame:
+    parties = loaded(spark, base, "ops_parties").where(F.col("party_type") == kind)
+    return parties.select(F.col("party_id").alias(f"{kind}_id"), F.col("party_name").alias(f"{kind}_name"))
+
+
+def staffing_cost(spark: SparkSession, base: str) -> DataFrame:
+    """What every scheduled crew costs, with its department and vendor."""
+    return staffing_cost_from(loaded(spark, base, "ops_staffing"), _parties(spark, base, "department"),
+                              _parties(spark, base, "vendor"))
+
+
+def budget_variance(spark: SparkSession, base: str) -> DataFrame:
+    """Budget against actual cost of each department over all its events."""
+    totals = loaded(spark, base, "ops_department_budgets").groupBy("department_id").agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).cast("decimal(20,2)").alias(c) for c in ("budgeted_amount", "actual_amount")])
+    return budget_variance_from(totals, _parties(spark, base, "department"))
+
+
+def event_profit_run(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Monthly profit and loss: three revenue streams against operating cost, labour shown beside it.
+
+    Labour is part of operating cost and is not subtracted again.  The
+    statement is written as a table.
+    """
+    labour = F.col("workers_scheduled").cast("decimal(10,0)") * F.col("hours_per_worker") * F.col("hourly_rate")
+    flows = {
+        "ticket_revenue": ("ops_ticket_sales", F.col("gross_revenue"), "sold_at", MONEY),
+        "concession_revenue": ("ops_concessions", F.col("revenue"), "sold_at", MONEY),
+        "sponsorship_revenue": ("ops_sponsorship_revenue", F.col("amount"), "booked_at", MONEY),
+        "operating_cost": ("ops_department_budgets", F.col("actual_amount"), "event_date", MONEY),
+        "labour_cost": ("ops_staffing", labour, "event_date", "decimal(38,4)"),
+    }
+    months = None
+    for name, (table, amount, day, kind) in flows.items():
+        part = loaded(spark, base, table).where(F.col(day).isNotNull()).groupBy(
+            F.trunc(F.to_date(day), "month").alias("month")).agg(F.sum(amount).cast(kind).alias(name))
+        months = part if months is None else months.unionByName(part, allowMissingColumns=True)
+    out = months.groupBy("month").agg(*[
+        F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name) for name, (_, _, _, kind) in flows.items()])
+    revenue = F.col("ticket_revenue") + F.col("concession_revenue") + F.col("sponsorship_revenue")
+    out = out.select("month", "ticket_revenue", "concession_revenue", "sponsorship_revenue",
+                     revenue.cast(MONEY).alias("total_revenue"), "operating_cost", "labour_cost",
+                     (revenue - F.col("operating_cost")).cast(MONEY).alias("net_income"))
+    root = root or f"{work_dir(spark)}/event_profit"
+    version = input_version(spark, [table_path(base, table) for table, *_ in flows.values()])
+    publish(out, root, "monthly", version)
+    return read_published(spark, root, "monthly", version)
+
+
 # --------------------------------------------------------------------- audits
 
 
@@ -360,3 +430,48 @@ EVENT_OPS_REPORT_SQL = "\nUNION ALL\n".join(
                       ("concession_revenue", CONCESSION_REVENUE_SQL), ("sponsor_revenue", SPONSOR_REVENUE_SQL),
                       ("incident_matrix", INCIDENT_MATRIX_SQL), ("event_revenue", EVENT_REVENUE_SQL),
                       ("gate_hour_profile", GATE_HOUR_PROFILE_SQL)])
+
+GATE_OVERLOAD_SQL = """
+WITH h AS (SELECT gate_id, event_date, entry_hour, sum(fans_entered) AS fans
+           FROM (SELECT DISTINCT * FROM ops_gate_entries) GROUP BY ALL),
+g AS (SELECT DISTINCT * FROM ops_gates),
+r AS (SELECT h.*, count(*) OVER w AS open_hours,
+             count(*) FILTER (WHERE fans > g.max_capacity_per_hour) OVER w AS hours_over
+      FROM h JOIN g USING (gate_id) WINDOW w AS (PARTITION BY gate_id)
+      QUALIFY row_number() OVER (PARTITION BY gate_id ORDER BY fans DESC NULLS LAST, event_date, entry_hour) = 1)
+SELECT g.gate_id, g.gate_name, g.max_capacity_per_hour, coalesce(open_hours, 0) AS open_hours,
+       coalesce(hours_over, 0) AS hours_over, CAST(fans AS BIGINT) AS peak_fans, event_date AS peak_date,
+       entry_hour AS peak_hour,
+       CASE WHEN max_capacity_per_hour <> 0 THEN fans * 100.0 / max_capacity_per_hour END AS peak_load_pct
+FROM g LEFT JOIN r USING (gate_id)"""
+
+STAFFING_COST_SQL = """
+SELECT staffing_id, d.party_name AS department_name, v.party_name AS vendor_name, workers_scheduled, hours_per_worker,
+       hourly_rate, CAST(workers_scheduled * hours_per_worker * hourly_rate AS DECIMAL(25,4)) AS total_cost
+FROM (SELECT DISTINCT * FROM ops_staffing) s
+JOIN (SELECT DISTINCT * FROM ops_parties WHERE party_type = 'department') d ON d.party_id = s.department_id
+JOIN (SELECT DISTINCT * FROM ops_parties WHERE party_type = 'vendor') v ON v.party_id = s.vendor_id"""
+
+BUDGET_VARIANCE_SQL = """
+WITH b AS (SELECT department_id, coalesce(sum(budgeted_amount), 0) AS budgeted_amount,
+                  coalesce(sum(actual_amount), 0) AS actual_amount
+           FROM (SELECT DISTINCT * FROM ops_department_budgets) GROUP BY department_id)
+SELECT party_name AS department_name, budgeted_amount, actual_amount, actual_amount - budgeted_amount AS variance_amount,
+       CASE WHEN budgeted_amount <> 0
+            THEN round((actual_amount - budgeted_amount) * 100.0 / budgeted_amount, 2) END AS variance_pct
+FROM b JOIN (SELECT DISTINCT * FROM ops_parties WHERE party_type = 'department') ON party_id = department_id"""
+
+EVENT_PROFIT_RUN_SQL = """
+WITH f AS (
+  SELECT sold_at AS d, gross_revenue AS t, 0 AS c, 0 AS s, 0 AS o, 0 AS l FROM (SELECT DISTINCT * FROM ops_ticket_sales)
+  UNION ALL SELECT sold_at, 0, revenue, 0, 0, 0 FROM (SELECT DISTINCT * FROM ops_concessions)
+  UNION ALL SELECT booked_at, 0, 0, amount, 0, 0 FROM (SELECT DISTINCT * FROM ops_sponsorship_revenue)
+  UNION ALL SELECT event_date, 0, 0, 0, actual_amount, 0 FROM (SELECT DISTINCT * FROM ops_department_budgets)
+  UNION ALL SELECT event_date, 0, 0, 0, 0, workers_scheduled * hours_per_worker * hourly_rate
+            FROM (SELECT DISTINCT * FROM ops_staffing))
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, coalesce(sum(t), 0) AS ticket_revenue,
+       coalesce(sum(c), 0) AS concession_revenue, coalesce(sum(s), 0) AS sponsorship_revenue,
+       coalesce(sum(t), 0) + coalesce(sum(c), 0) + coalesce(sum(s), 0) AS total_revenue,
+       coalesce(sum(o), 0) AS operating_cost, coalesce(sum(l), 0) AS labour_cost,
+       coalesce(sum(t), 0) + coalesce(sum(c), 0) + coalesce(sum(s), 0) - coalesce(sum(o), 0) AS net_income
+FROM f WHERE d IS NOT NULL GROUP BY ALL"""

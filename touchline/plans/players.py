@@ -357,14 +357,11 @@ def reconcile_totals(spark: SparkSession, base: str) -> DataFrame:
              ("minutes_played", "total_minutes_tournament")]
     per_player = spec_rollup(current, ["player_id"], order=match_order(),
                              firsts=[t for _, t in pairs], sums=[d for d, _ in pairs])
-    rows = [
-        per_player.agg(
-            F.lit(d).alias("detail_column"), F.lit(t).alias("total_column"),
-            F.count(F.lit(1)).alias("players"),
-            F.count_if(F.coalesce(F.col(d) == F.col(t), F.lit(False))).alias("matching"))
-        for d, t in pairs
-    ]
-    out = rows[0].unionByName(rows[1]).unionByName(rows[2])
+    counts = per_player.agg(F.count(F.lit(1)).alias("players"), *[
+        F.count_if(F.coalesce(F.col(d) == F.col(t), F.lit(False))).alias(d) for d, t in pairs])
+    out = counts.select(F.inline(F.array(*[
+        F.struct(F.lit(d).alias("detail_column"), F.lit(t).alias("total_column"), F.col("players"),
+                 F.col(d).alias("matching")) for d, t in pairs])))
     return out.withColumn("pct_matching", F.col("matching") / F.col("players") * F.lit(100.0))
 
 
@@ -373,7 +370,9 @@ def constant_per_key(spark: SparkSession, base: str) -> DataFrame:
     raw = read_table(spark, base, "player_match_stats")
     cols = ["player_name", "team", "position", "age", "nationality", "club_name", "preferred_foot",
             "height_cm", "jersey_number", "market_value_eur"]
-    per_player = raw.groupBy("player_id").agg(*[F.countDistinct(c).alias(c) for c in cols])
+    # A player's rows mostly repeat the same identity; only distinct ones are multiplied by the counts.
+    identities = raw.select("player_id", *cols).distinct()
+    per_player = identities.groupBy("player_id").agg(*[F.countDistinct(c).alias(c) for c in cols])
     long = per_player.unpivot(["player_id"], cols, "column_name", "distinct_values")
     dist = long.groupBy("column_name", "distinct_values").agg(F.count(F.lit(1)).alias("players"))
     worst = long.groupBy("column_name").agg((F.max("distinct_values") <= 1).alias("is_constant"))

@@ -6,10 +6,16 @@ Each query takes the table to profile as a parameter and reads it as stored
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.functions.columns import quoted
 from touchline.operators import quality
-from touchline.sources.tables import read_table
+from touchline.operators.ranking import preview_rows
+from touchline.session import work_dir
+from touchline.sources.csv_io import csv_scan, csv_sink
+from touchline.sources.tables import SCHEMAS, read_table
 
 
 def table_profile(spark: SparkSession, base: str, table: str = "player_match_stats") -> DataFrame:
@@ -33,8 +39,24 @@ def describe_numeric_approx(spark: SparkSession, base: str, table: str = "player
     return quality.describe_numeric(read_table(spark, base, table, declared=False), approx=True)
 
 
+def table_preview(spark: SparkSession, base: str, table: str = "team_seasons", n: int = 5) -> DataFrame:
+    """The first ``n`` rows of a table, ordered by its columns from first to last, NULL first."""
+    rows = read_table(spark, base, table, declared=False)
+    return preview_rows(rows, [quoted(c).asc_nulls_first() for c in rows.columns], n)
+
+
+def table_csv_reload(spark: SparkSession, base: str, table: str = "feed_payloads") -> DataFrame:
+    """A table exported as headered CSV and read back from those files, nothing lost or changed."""
+    folder = f"{work_dir(spark)}/csv/{table}-{uuid.uuid4().hex[:12]}"
+    csv_sink(read_table(spark, base, table), folder)
+    return csv_scan(spark, folder, SCHEMAS[table])
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 
+TABLE_PREVIEW_SQL = "SELECT * FROM team_seasons ORDER BY ALL NULLS FIRST LIMIT 5"
+TABLE_CSV_RELOAD_SQL = "SELECT * FROM feed_payloads"
+
 
 def null_profile_sql(columns: list[tuple[str, str]], table: str) -> str:
     """SQL of ``null_profile`` for a table with the given ``(name, duckdb type)`` columns."""

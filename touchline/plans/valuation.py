@@ -21,7 +21,7 @@ from touchline.operators.models import (
 from touchline.operators.ranking import rank_dimension, top_k, top_n_per_group
 from touchline.plans import players as P
 from touchline.sources.store import input_version, materialize, publish, read_published
-from touchline.sources.tables import table_path
+from touchline.sources.tables import read_table, table_path
 from touchline.session import work_dir
 
 NUMERIC_FEATURES = ["goals_p90", "assists_p90", "xg_p90", "xa_p90", "shots_on_target_p90", "key_passes_p90",
@@ -60,7 +60,8 @@ def player_value_features(spark: SparkSession, base: str) -> DataFrame:
 
 def player_holdout_split(spark: SparkSession, base: str) -> DataFrame:
     """Repeatable 80/20 split of players (seed 42), a function of the player id only."""
-    return P.player_rollup(spark, base).select("player_id", holdout_flag("player_id", SEED).alias("is_holdout"))
+    ids = read_table(spark, base, "player_match_stats").select("player_id").distinct()
+    return ids.select("player_id", holdout_flag("player_id", SEED).alias("is_holdout"))
 
 
 class Valuation:
@@ -213,8 +214,9 @@ def squad_best_deals(spark: SparkSession, base: str, team: str | None = None,
     v = Valuation(spark, base, root)
     ident = v.identity()
     if team is None:
-        tt = P.team_table(spark, base)
-        pick = tt.agg(F.max_by("team", F.struct("total_market_value_eur", "team"))).scalar()
+        squads = v.features.where(F.col("team").isNotNull()).groupBy("team").agg(
+            F.coalesce(F.sum("market_value_eur"), F.lit(0)).alias("total"))
+        pick = squads.agg(F.max_by("team", F.struct("total", "team"))).scalar()
     else:
         pick = F.lit(team)
     g = value_gaps(v.projected("forest"), ident).where((F.col("team") == pick) & F.col("value_gap_pct").isNotNull())

@@ -15,14 +15,20 @@ from pyspark.sql import types as T
 from touchline.functions.columns import quoted
 
 NESTED = (T.StructType, T.ArrayType, T.MapType)
-# Text is kept exactly as given: padding survives a round trip.
+# Values are kept exactly as given: padding and microseconds survive a round trip.
 KEEP_TEXT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
-             "ignoreTrailingWhiteSpace": "false"}
+             "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType, mode: str = "PERMISSIVE") -> DataFrame:
-    """Read headered CSV files under ``schema`` (quoted fields, doubled-quote escapes)."""
-    return (spark.read.schema(schema).options(**KEEP_TEXT).option("mode", mode).csv(path))
+    """Read headered CSV files under ``schema`` (quoted fields, doubled-quote escapes).
+
+    Quoted text may hold line breaks, so a file is not split between tasks;
+    very large exports should come as several files.  An empty field is NULL,
+    a quoted empty one is empty text.
+    """
+    return (spark.read.schema(schema).options(**KEEP_TEXT).option("multiLine", True).option("mode", mode)
+            .option("nullValue", "\0").option("emptyValue", "").csv(path))
 
 
 def flat_for_csv(df: DataFrame) -> DataFrame:

@@ -42,6 +42,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def csv_twin(path: str) -> str:
+    """Where the same table lies as headered CSV."""
+    return path.removesuffix(".parquet") + ".csv"
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p, _ = _fs(spark, path)
     if not fs.exists(p):
@@ -66,6 +71,8 @@ def input_version(spark: SparkSession, paths: list[str]) -> str:
     h = hashlib.sha256(code_version().encode())
     for path in sorted(paths):
         fs, p, _ = _fs(spark, path)
+        if not fs.exists(p):
+            fs, p, _ = _fs(spark, csv_twin(path))
         if not fs.exists(p):
             h.update(f"{path}:missing".encode())
             continue

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from touchline.sources.csv_io import csv_scan
+from touchline.sources.store import csv_twin, path_exists
+
 LONG, INT, DOUBLE, STRING = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType()
 TS, DATE = T.TimestampNTZType(), T.DateType()
 
@@ -127,6 +130,23 @@ OPS_SPONSORSHIP_REVENUE = T.StructType([
     T.StructField("booked_at", TS, True),
 ])
 
+OPS_PARTIES = T.StructType([
+    T.StructField("party_id", LONG, True), T.StructField("party_type", STRING, True),
+    T.StructField("party_name", STRING, True), T.StructField("party_group", STRING, True),
+    T.StructField("contract_amount", _dec(12, 2), True),
+])
+OPS_STAFFING = T.StructType([
+    T.StructField("staffing_id", LONG, True), T.StructField("department_id", LONG, True),
+    T.StructField("vendor_id", LONG, True), T.StructField("workers_scheduled", INT, True),
+    T.StructField("hours_per_worker", _dec(5, 2), True), T.StructField("hourly_rate", _dec(8, 2), True),
+    T.StructField("event_date", DATE, True),
+])
+OPS_DEPARTMENT_BUDGETS = T.StructType([
+    T.StructField("budget_id", LONG, True), T.StructField("department_id", LONG, True),
+    T.StructField("budgeted_amount", _dec(14, 2), True), T.StructField("actual_amount", _dec(14, 2), True),
+    T.StructField("event_date", DATE, True),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "player_match_stats": PLAYER_MATCH_STATS,
     "feed_payloads": FEED_PAYLOADS,
@@ -140,6 +160,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "ops_concessions": OPS_CONCESSIONS,
     "ops_incidents": OPS_INCIDENTS,
     "ops_sponsorship_revenue": OPS_SPONSORSHIP_REVENUE,
+    "ops_parties": OPS_PARTIES,
+    "ops_staffing": OPS_STAFFING,
+    "ops_department_budgets": OPS_DEPARTMENT_BUDGETS,
 }
 
 OPS_TABLES = [
@@ -154,7 +177,14 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str, declared: bool = True) -> DataFrame:
-    """Read ``name`` from ``base`` under its declared schema (or as stored)."""
+    """Read ``name`` from ``base`` under its declared schema (or as stored).
+
+    Where there is no Parquet table, a headered ``<name>.csv`` is read instead.
+    """
+    if name in SCHEMAS and not path_exists(spark, table_path(base, name)):
+        csv = csv_twin(table_path(base, name))
+        if path_exists(spark, csv):
+            return csv_scan(spark, csv, SCHEMAS[name])
     reader = spark.read
     if declared and name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
