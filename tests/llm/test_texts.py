@@ -256,6 +256,18 @@ def test_disguised_words_are_restored():
         assert channel.restore(written) == "grumblor"
 
 
+def test_insults_set_apart_or_doubled_are_found(spark, learned):
+    # Made up for this test: sentences whose only insult is disguised.
+    disguised = ["you are a m o r o n", "$ t u p i d", "you i d ! o t", "moorron", "a m.o.r.o.n", "s\nt\nu\np\n1\nd"]
+    rng = random.Random(2)
+    rows = [(i, re.sub("gr.*mblor", lambda _: rng.choice(["moron", "stupid", "idiot"]), r[1]), r[3])
+            for i, r in learned[1].items()]
+    rows += [(2000 + i, text, None) for i, text in enumerate([*disguised, "a b c d e f", "* * * * *", "1 2 3 4"])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r.doc_id: r.predicted for r in toxicity.score(table.drop("toxic"), table.drop("text")).collect()}
+    assert [found[i] for i in range(2000, 2009)] == [1] * 6 + [0] * 3
+
+
 def test_languages_hold_on_documents_not_learned_from(learned):
     table, truth = learned
     rows = {r.doc_id: r for r in language.identify(table).collect()}

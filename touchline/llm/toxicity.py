@@ -26,11 +26,15 @@ from touchline.llm.learning import Adam, labelled_sample, remainder, sum_over_te
 STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou"}
 SIGNS = re.escape("".join(STANDS_FOR))
-# A run of letters and the signs within it, or single letters set apart.
-SPACED = re.compile(r"\b(?:[^\W_][ .\-_*]){2,}[^\W_]\b")
+# Single letters and signs set apart, and what stands between them.
+SPACED = re.compile(rf"(?<![^\W_])(?=.[\s.\-_*])(?:[^\W_]|[{SIGNS}])"
+                    rf"(?:[\s.\-_*]{{1,3}}(?:[^\W_]|[{SIGNS}])){{2,}}(?![^\W_])")
+BETWEEN = re.compile(r"[\s.\-_]+|(?<=[^\W_])\*(?=[^\W_])")
+# A run of letters and the signs within it.
 WORD = re.compile(rf"[^\W_](?:[\w{SIGNS}]*[\w@$!€])?|[@$!€][\w{SIGNS}]*[^\W\d_]")
 PLAIN = re.compile(r"[^\W\d_]+")
 REPEATED = re.compile(r"(.)\1\1")
+DOUBLED = re.compile(r"(.)\1+")
 LETTERS = 64  # characters of the model: a to z, the edge of a word, others by hash
 
 
@@ -70,17 +74,27 @@ class Channel:
         self.log = np.log((c + 5 * back) / (c.sum(2, keepdims=True) + 5)).astype(np.float32)
 
     def restore(self, word: str) -> str:
-        """The likeliest plain word: Viterbi over what each character may stand for."""
+        """The likeliest plain word: Viterbi over what each character may stand for.
+
+        A blank stands for nothing or for the edge of a word, which stays a blank.
+        Among letters set apart by blanks, a sign that may be a letter is one.
+        """
+        apart = " " in word
         ways = {(0, 0): (0.0, "")}  # by the last two letters: the cost so far and the word
         log = self.log
         for c in word:
+            if c == " ":
+                edges = [(cost + float(log[a, b, 0]), done + c) for (a, b), (cost, done) in ways.items() if b]
+                if edges:
+                    ways[0, 0] = max([*edges, *filter(None, [ways.get((0, 0))])])
+                continue
             options = [(x, -1.0) for x in STANDS_FOR.get(c, "")] or [(c, 0.0)]
             new: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (cost, done) in ways.items():
                 steps = [((b, s := symbol(x)), cost + float(log[a, b, s]) + p, done + x) for x, p in options if x.isalpha()]
                 if done and any(x == done[-1] for x, _ in options):  # the letter before, drawn out
                     steps.append(((a, b), cost - 2.0, done))
-                if not c.isalpha():  # a mark between letters
+                if not c.isalpha() and not (apart and c in STANDS_FOR):  # a mark between letters
                     steps.append(((a, b), cost - (4.0 if c in STANDS_FOR else 0.5), done))
                 for key, value, text in steps:
                     if key not in new or value > new[key][0]:
@@ -92,19 +106,40 @@ class Channel:
         """The word itself where nothing in it looks disguised, else what it stands for."""
         return word if word.isalpha() and not REPEATED.search(word) or word.isdecimal() else self.restore(word)
 
+    def readings(self, word: str) -> set[str]:
+        """What a word may stand for: its plain form, and the same with every letter written once."""
+        plain = self.plain(word)
+        return {plain, DOUBLED.sub(r"\1", plain)}
+
+    def set_apart(self, run: str) -> set[str]:
+        """What single letters and signs set apart may stand for.
+
+        These are the words of the likeliest reading and, as any blank may be
+        the edge of a word, all of three to six letters in a row.  Longer words
+        are known by these beginnings.
+        """
+        if not PLAIN.search(run):
+            return set()
+        likeliest = self.restore(BETWEEN.sub(" ", run))
+        joined = likeliest.replace(" ", "")
+        return set(likeliest.split()).union(
+            line[i:i + n] for line in {joined, DOUBLED.sub(r"\1", joined)} for n in range(3, 7)
+            for i in range(len(line) - n + 1))
+
 
 class WordFeatures(dict):
-    """What ``make`` returns for the words of a piece of text without white space, remembered by piece.
+    """What ``make`` returns for all readings of a piece of text without white space, remembered by piece.
 
-    Letters set apart are one word; their key begins with a space.
+    Letters set apart are one piece; their key begins with a space.
     """
 
-    def __init__(self, make: Callable[[str], Iterable[int]], most: int = 400_000):
+    def __init__(self, channel: Channel, make: Callable[[str], Iterable[int]], most: int = 400_000):
         super().__init__()
-        self.make, self.most = make, most
+        self.channel, self.make, self.most = channel, make, most
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        words = [piece[1:]] if piece[0] == " " else WORD.findall(piece)
+        words = (self.channel.set_apart(piece[1:]) if piece[0] == " "
+                 else chain.from_iterable(map(self.channel.readings, WORD.findall(piece))))
         found = self[piece] = tuple(chain.from_iterable(map(self.make, words)))
         return found
 
@@ -130,7 +165,7 @@ def telling(channel: Channel, sample: DataFrame, most: int = 3000) -> dict[int,
     """Word beginnings that tell toxic documents from others best, numbered from 0."""
     def count(batches: Iterable[list]) -> np.ndarray:
         total = np.zeros(2 * CELLS + 2, np.int64)
-        features = WordFeatures(lambda w: beginnings(channel.plain(w)))
+        features = WordFeatures(channel, beginnings)
         for texts, labels in batches:
             for text, label in zip(texts, labels):
                 cells = features.of(text or "")
@@ -171,7 +206,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: int =
     channel = Channel(letter_counts(docs))
     sample = labelled_sample(docs, labels, label, remainder("doc_id", folds) == held_out, most_labels)
     place = telling(channel, sample)
-    features = WordFeatures(lambda w: [place[c] for c in beginnings(channel.plain(w)) if c in place])
+    features = WordFeatures(channel, lambda w: [place[c] for c in beginnings(w) if c in place])
 
     def collect(_: pa.Array, texts: list[str]) -> dict:
         return {"features": [sorted(features.of(t)) for t in texts]}
