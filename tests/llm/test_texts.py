@@ -212,6 +212,18 @@ def test_top_k_equals_brute_force(spark):
     assert top_k.top_k(table.where("false"), table.where("false")).count() == 0
 
 
+def test_top_k_for_queries_that_are_not_searched(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, rng.integers(-9, 9, 8).tolist()) for i in range(60)]
+    asked = [(100 + i, (rng.integers(-9, 9, 8) * 1000).tolist()) for i in range(20)] + [(200, [1, 2, 3])]
+    want = []
+    for q, v in asked[:20]:
+        scores = sorted((-int(np.dot(v, w)), i) for i, w in rows)
+        want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(scores[:5])]
+    vectors, queries = (spark.createDataFrame(x, "id long, vector array<long>") for x in (rows, asked))
+    assert sorted(map(tuple, top_k.top_k(vectors, queries, rows=16).collect())) == want
+
+
 # Invented words: syllables of two made-up languages, and an invented insult.
 def sentence(rng, syllables, n):
     return " ".join("".join(rng.choices(syllables, k=2)) for _ in range(n))

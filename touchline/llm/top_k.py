@@ -123,13 +123,17 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, rows: int = 4096)
     buckets = blocks(usable(vectors), rows)
     asked = blocks(usable(queries), rows).select(
         F.col("dims").alias("q_dims"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
+    # One block of vectors for each number of dimensions, the fullest.
+    samples = buckets.groupBy("dims").agg(F.max_by(F.struct("ids", "vectors"), F.length("ids")).alias("sample"))
+    asked = asked.join(F.broadcast(samples), F.col("q_dims") == F.col("dims")).select(
+        "q_dims", "q_ids", "q_vectors", "sample.*")
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A first k-th score of each query, from one sample of its own block: any real scores will do."""
+        """A first k-th score of each query, from one block of the vectors searched."""
         for b in batches:
-            for dims, ids, data in zip(*(c.to_pylist() for c in b.columns)):
+            for dims, ids, data, *sample in zip(*(c.to_pylist() for c in b.columns)):
                 keys, values = _matrix(ids, data, dims)
-                bucket = Bucket(keys, values)
+                bucket = Bucket(*_matrix(*sample, dims))
                 floor = [found[-1][0] if len(found := bucket.search(i, q, k, -np.inf)) == k else -np.inf
                          for i, q in zip(keys.tolist(), values)]
                 yield pa.RecordBatch.from_arrays(
