@@ -193,6 +193,16 @@ def test_simhash_groups_equal_brute_force(spark, docs, none):
     assert len(set(zip(got, root.tolist()))) == len(set(got)) == len(set(root.tolist()))
 
 
+def test_dropping_near_duplicates_keeps_one_row_of_each_group(spark):
+    rows = [(1, "a red boat"), (2, "a red boat"), (1, "the old mill"), (0, "the old mill"), (5, "one tree"),
+            (5, "one tree"), (None, "no name"), (None, "no name"), (None, "a red boat")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(table)
+    assert kept.columns == table.columns
+    assert {tuple(r) for r in kept.collect()} == {(1, "a red boat"), (0, "the old mill"), (5, "one tree"), (None, "no name")}
+    assert kept.count() == 4
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.root for r in components.connected_components(links).collect()}

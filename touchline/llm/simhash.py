@@ -164,7 +164,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4,
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the smallest id of each group, with all their columns."""
-    gone = (near_duplicates(docs, shingle, distance, id_col, text_col)
-            .where(F.col(f"`{id_col}`") != F.col("component_id")).select(F.col(f"`{id_col}`").alias("gone id")))
-    return docs.join(gone, docs[id_col] == gone["gone id"], "left_anti")
+    """One row of ``docs`` of each group, with all its columns: the one with the smallest id.
+
+    A null id comes after all others.  If rows repeat an id as well, one of them is kept.
+    """
+    number = "number of the row"
+    docs = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    order = F.struct(F.isnull(f"`{id_col}`").alias("none"), F.col(f"`{id_col}`").alias("id"), F.col(number).alias("row"))
+    gone = (near_duplicates(docs.select(order.alias("order"), F.col(f"`{text_col}`").alias("text")),
+                            shingle, distance, "order", "text")
+            .where(F.col("order.row") != F.col("component_id.row")).select(F.col("order.row").alias(number)))
+    return docs.join(gone, number, "left_anti").drop(number)
