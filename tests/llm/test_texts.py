@@ -299,6 +299,16 @@ def test_languages_hold_on_documents_not_learned_from(learned):
     assert language.identify(table.where("false")).count() == 0
 
 
+def test_all_letters_of_text_without_blanks_count():
+    def weights(word):
+        cells, _ = language.features([word])
+        return Counter(cells.tolist())
+
+    same = "ab" * 20
+    assert weights(same + "schung") != weights(same + "thaing")
+    assert sum(weights("ab" * 500).values()) == 1004
+
+
 def test_words_of_mixed_text_are_labelled_by_forward_backward():
     rng = np.random.default_rng(0)
     scores, moves = rng.normal(size=(150, 3)), rng.normal(size=(3, 3))

@@ -28,7 +28,7 @@ STEPS = 64  # words that are followed one by one; blocks of them run side by sid
 
 def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Cells of the words' trigrams, beginnings and endings, and the number of the word that each belongs to."""
-    edged = [f"^{w[:40]}$" for w in words]
+    edged = [f"^{w}$" for w in words]
     letters = np.frombuffer("".join(edged).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     sizes = np.fromiter(map(len, edged), np.int64, len(edged))
     ends = np.cumsum(sizes)
