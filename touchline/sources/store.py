@@ -8,17 +8,23 @@ of the executors that made it.
 ``publish`` writes a result table exactly once per input version.  The
 target is ``<root>/<name>/v=<version>/``; a rerun on the same input finds the
 committed folder and writes nothing, and an interrupted attempt leaves only an
-uncommitted folder that readers ignore.  Nothing is ever deleted.
+uncommitted folder that readers ignore.  Published tables are never deleted.
+
+``written`` is ``materialize`` for an intermediate that has served once the next
+ones are written: its files go at the end of the ``with`` block.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.session import work_dir
 
@@ -31,6 +37,34 @@ def materialize(df: DataFrame, label: str = "intermediate") -> DataFrame:
     return spark.read.parquet(target)
 
 
+@contextmanager
+def written(df: DataFrame, label: str = "intermediate") -> Iterator[DataFrame]:
+    """``df`` written and read back for the length of a ``with`` block.
+
+    What is derived from it must be written within the block.
+    """
+    spark = df.sparkSession
+    target = f"{work_dir(spark)}/materialized/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(target)
+    try:
+        yield spark.read.parquet(target)
+    finally:
+        fs, p, _ = _fs(spark, target)
+        fs.delete(p, True)  # made above, by this call
+
+
+def row_places(df: DataFrame) -> tuple[DataFrame, Column]:
+    """``df`` and a column that tells its rows apart, the same each time they are read.
+
+    Rows of Parquet files are known by their file and their place in it; anything
+    else is written first.
+    """
+    plan = df._jdf.queryExecution().analyzed()
+    if plan.getClass().getSimpleName() != "LogicalRelation" or "parquet" not in plan.relation().toString().lower():
+        df = materialize(df, "rows")
+    return df, F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
