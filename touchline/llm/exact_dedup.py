@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.sources.store import materialize
+from touchline.sources.store import materialize, row_places, written
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+PLACE = "place of the row"
 
 
 def without_white_space(text: Column) -> Column:
@@ -68,10 +69,10 @@ def identities(texts: DataFrame, block_chars: int = 8192) -> DataFrame:
 def _decide(rows: DataFrame, block_chars: int) -> DataFrame:
     """Decisions for a table of ``row`` (unique, not null), ``id`` and ``text``."""
     bare = without_white_space(F.col("text"))
-    rows = materialize(rows.select(
-        "row", "id", F.coalesce(F.length("text"), F.lit(0)).alias("chars"), bare.alias("text"),
-        F.sha2(bare, 256).alias("text_sha256")), "bare-texts")
-    named = materialize(rows.drop("text").join(identities(rows.select("row", "text"), block_chars), "row"), "identities")
+    rows = rows.select("row", "id", F.coalesce(F.length("text"), F.lit(0)).alias("chars"), bare.alias("text"),
+                       F.sha2(bare, 256).alias("text_sha256"))
+    with written(rows, "bare-texts") as rows:
+        named = materialize(rows.drop("text").join(identities(rows.select("row", "text"), block_chars), "row"), "identities")
     order = F.struct(-F.col("chars"), F.col("id").isNull(), F.col("id"), F.col("row"))
     groups = named.groupBy("identity").agg(F.min(order).alias("best"), F.count(F.lit(1)).alias("group_size"))
     groups = groups.select("identity", "group_size", F.col("best")["id"].alias("keep_id"),
@@ -99,8 +100,7 @@ def duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     block_chars: int = 8192) -> DataFrame:
     """The rows of ``docs`` that ``duplicates`` keeps, with all their columns."""
-    number = "number of the row"
-    docs = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
-    rows = docs.select(F.col(number).alias("row"), F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    gone = _decide(rows, block_chars).where("not kept").select(F.col("row").alias(number))
-    return docs.join(gone, number, "left_anti").drop(number)
+    docs, place = row_places(docs)
+    rows = docs.select(place.alias("row"), F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    gone = _decide(rows, block_chars).where("not kept").select(F.col("row").alias(PLACE))
+    return docs.withColumn(PLACE, place).join(gone, PLACE, "left_anti").drop(PLACE)

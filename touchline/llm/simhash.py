@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from touchline.llm.batches import map_texts
 from touchline.llm.components import connected_components
 from touchline.session import ship_library
-from touchline.sources.store import materialize
+from touchline.sources.store import materialize, row_places
 
+PLACE = "place of the row"
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -168,10 +169,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4,
 
     A null id comes after all others.  If rows repeat an id as well, one of them is kept.
     """
-    number = "number of the row"
-    docs = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
-    order = F.struct(F.isnull(f"`{id_col}`").alias("none"), F.col(f"`{id_col}`").alias("id"), F.col(number).alias("row"))
+    docs, place = row_places(docs)
+    order = F.struct(F.isnull(f"`{id_col}`").alias("none"), F.col(f"`{id_col}`").alias("id"), place.alias("row"))
     gone = (near_duplicates(docs.select(order.alias("order"), F.col(f"`{text_col}`").alias("text")),
                             shingle, distance, "order", "text")
-            .where(F.col("order.row") != F.col("component_id.row")).select(F.col("order.row").alias(number)))
-    return docs.join(gone, number, "left_anti").drop(number)
+            .where(F.col("order.row") != F.col("component_id.row")).select(F.col("order.row").alias(PLACE)))
+    return docs.withColumn(PLACE, place).join(gone, PLACE, "left_anti").drop(PLACE)

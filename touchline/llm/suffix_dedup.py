@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 from touchline.llm.batches import map_texts, slices
 from touchline.llm.suffix_array import suffix_array
 from touchline.session import ship_library
-from touchline.sources.store import materialize
+from touchline.sources.store import materialize, written
 
 GRAM = 16  # letters under one hash
 CHUNK = 1 << 20  # windows of a text looked at together
@@ -194,11 +194,11 @@ def repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col
                          pa.array(windows.astype(np.int32)), pa.array(place.astype(np.int32)), pa.array(keys),
                          pa.array(np.array(contents, np.uint64).view(np.int64))], names)
 
-    found = materialize(texts.mapInArrow(
-        cut, "id long, mark long, start long, windows int, place int, key long, content long"), "stretches")
-    # Written first, so that the join reads plain tables and Spark can split a frequent key.
-    again = materialize(found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "shared-keys")
-    found = materialize(found.join(again, "key", "left_semi"), "shared-stretches")
+    found = texts.mapInArrow(cut, "id long, mark long, start long, windows int, place int, key long, content long")
+    with written(found, "stretches") as found:
+        # Written first, so that the join reads plain tables and Spark can split a frequent key.
+        again = materialize(found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "shared-keys")
+        found = materialize(found.join(again, "key", "left_semi"), "shared-stretches")
     distinct = materialize(found.groupBy("key", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "mark", "start", "windows", "place")).alias("one")),
         "distinct-stretches")
