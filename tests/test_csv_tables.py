@@ -36,3 +36,13 @@ def test_values_survive_a_round_trip(spark, tmp_path):
     df = spark.createDataFrame(rows, "id long, t string, at timestamp_ntz")
     csv_sink(df, str(tmp_path / "t"))
     assert sorted(map(tuple, csv_scan(spark, str(tmp_path / "t"), df.schema).collect())) == rows
+
+
+def test_odd_texts_survive_export_and_import(spark, tmp_path):
+    texts = [None, "", "\0", "\0x", " ", '"', "a,b\nc", "null", "#"]  # made up for this test
+    table = spark.createDataFrame([(k, t, t) for k, t in enumerate(texts)], "id int, first string, last string")
+    for order in (["id", "first", "last"], ["first", "last", "id"]):
+        path = str(tmp_path / order[0])
+        csv_sink(table.select(*order), path)
+        back = csv_scan(spark, path, table.select(*order).schema).select(*table.columns)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, table.collect()))

@@ -66,11 +66,11 @@ def test_budget_variance_spot_values(spark):
     D = decimal.Decimal
     deps = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "department_id int, department_name string")
     budgets = spark.createDataFrame(
-        [(1, D("980000.00"), D("1042300.00")), (2, D("1850000.00"), D("1779600.00")), (3, D("0.00"), D("5.00"))],
+        [(1, D("300.00"), D("401.00")), (2, D("64.00"), D("63.00")), (3, D("0.00"), D("5.00"))],
         "department_id int, budgeted_amount decimal(14,2), actual_amount decimal(14,2)")
     got = {r.department_name: (r.variance_amount, r.variance_pct)
            for r in E.budget_variance_from(budgets, deps).collect()}
-    assert got == {"A": (D("62300.00"), D("6.36")), "B": (D("-70400.00"), D("-3.81")), "C": (D("5.00"), None)}
+    assert got == {"A": (D("101.00"), D("33.67")), "B": (D("-1.00"), D("-1.56")), "C": (D("5.00"), None)}
 
 
 def test_staffing_cost_is_exact_and_per_crew(spark):

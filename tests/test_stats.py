@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.operators.stats import corr_long, histogram, least_squares, variance_inflation
+from touchline.operators.stats import corr_long, histogram, kernel_density, least_squares, variance_inflation
 from touchline.plans import player_stats as S
 
 from oracle import assert_same_rows, duckdb_over
@@ -83,3 +83,26 @@ def test_density_integrates_to_one(spark, sf001):
     rows = sorted(S.density_curve(spark, sf001).collect(), key=lambda r: r.point_index)
     step = rows[1].x - rows[0].x
     assert len(rows) == 200 and abs(sum(r.density for r in rows) * step - 1) < 0.02
+
+
+def test_correlations_of_large_values_in_many_partitions(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=500)
+    y = x + rng.normal(size=500)
+    rows = [(1e9 + float(a), 3e9 - float(b), 1e9 + 0.1, None if k % 3 else float(a)) for k, (a, b) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    want = np.corrcoef([[r[0], r[1]] for r in rows], rowvar=False)[0, 1]
+    for parts in (1, 7):
+        r = {(p.col_a, p.col_b): p.r for p in corr_long(df.repartition(parts), ["a", "b", "c", "d"]).collect()}
+        assert r["a", "b"] == pytest.approx(want, rel=1e-6) and r["a", "c"] is None and r["c", "c"] is None
+        assert r["a", "d"] == pytest.approx(1, rel=1e-6)
+
+
+def test_density_counts_each_value_as_often_as_it_occurs(spark):
+    values = [1.0] * 50 + [2.0, 4.0, 4.0, 9.0] * 9
+    rows = sorted(kernel_density(spark.createDataFrame([(v,) for v in values], "v double"), "v", 20).collect())
+    h = np.std(values, ddof=1) * len(values) ** -0.2
+    x = np.linspace(min(values) - 3 * h, max(values) + 3 * h, 20)
+    want = np.exp(-((x[:, None] - values) / h) ** 2 / 2).mean(1) / (h * math.sqrt(2 * math.pi))
+    assert np.allclose([r.x for r in rows], x) and np.allclose([r.density for r in rows], want)
+    assert kernel_density(spark.createDataFrame([(1.0,)] * 3, "v double"), "v").count() == 0

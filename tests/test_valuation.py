@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import band_factor
 from touchline.plans import ingest as IN
 from touchline.plans import valuation as V
+from touchline.sources.tables import read_table
 
 from oracle import assert_same_rows, duckdb_over
 
@@ -125,3 +126,14 @@ def test_valuation_run_laws(spark, sf001, tmp_path):
         assert math.isclose(r.value_gap_eur, r.projected_value - r.market_value_eur, rel_tol=1e-9, abs_tol=1e-6)
     import glob
     assert glob.glob(f"{root}/reports/valuation_report/v=*/attempt=*/_SUCCESS")
+
+
+def test_invalid_rows_reach_neither_scores_nor_models(spark, sf0001, tmp_path):
+    rows = read_table(spark, sf0001, "player_match_stats")
+    wrong = rows.limit(3).withColumns({"player_id": F.lit(-5).cast("long"), "minutes_played": F.lit(500).cast("long")})
+    rows.unionByName(wrong).write.parquet(f"{tmp_path}/in/player_match_stats.parquet")
+    out = V.player_valuation_run(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert out.count() > 0 and out.where("player_id = -5").isEmpty()
+    for name in ("players", "player_features"):
+        table = spark.read.parquet(f"{tmp_path}/out/tables/{name}/v=*/attempt=*")
+        assert table.count() > 0 and table.where("player_id = -5").isEmpty()

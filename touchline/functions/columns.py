@@ -127,11 +127,6 @@ def thousands_label(c: str | Column) -> Column:
     return F.format_number(col_of(c), 0)
 
 
-def nested_default(c: str | Column, default) -> Column:
-    """Struct, array or map access with a fallback when absent."""
-    return F.coalesce(col_of(c), F.lit(default))
-
-
 def nan_to_null(c: str | Column) -> Column:
     """Floating NaN is treated as missing everywhere in this library."""
     x = col_of(c)

@@ -59,11 +59,6 @@ def spec_rollup(df: DataFrame, keys: Sequence[str], *, order: Column | None = No
     return df.groupBy(*keys).agg(*aggs)
 
 
-def value_counts(df: DataFrame, col: str, count_col: str = "count") -> DataFrame:
-    """Frequency of each non-NULL value."""
-    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
-
-
 def table_scalar(df: DataFrame, agg: Column) -> Column:
     """A table-wide aggregate as a scalar subquery usable in any expression.
 

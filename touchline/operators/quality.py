@@ -161,10 +161,3 @@ def orphan_rows(child: DataFrame, child_name: str, id_col: str, key_col: str, pa
     found = child.join(parents, child[key_col] == parents["_pk"], "left_anti")
     return found.select(F.lit(child_name).alias("child_table"), F.col(id_col).cast("long").alias("child_id"),
                         F.lit(key_col).alias("key_column"), F.col(key_col).cast("long").alias("key_value"))
-
-
-def distinct_count_distribution(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """Per column, how many keys have 0, 1, 2, … distinct non-NULL values."""
-    per_key = df.groupBy(key).agg(*[F.countDistinct(quoted(c)).alias(c) for c in cols])
-    long = per_key.unpivot([key], list(cols), "column_name", "distinct_values")
-    return long.groupBy("column_name", "distinct_values").agg(F.count(F.lit(1)).alias("players"))

@@ -18,21 +18,40 @@ from touchline.operators.ranking import rank_dimension
 from touchline.operators.stats import corr_long
 from touchline.plans.player_stats import corr_long_sql
 from touchline.sources.csv_io import KEEP_TEXT
-from touchline.sources.feeds import classify, is_one_object, latest_status, parse_body
-from touchline.sources.store import input_version, publish, read_published
+from touchline.sources.feeds import BY_ENDPOINT, ENDPOINTS, classify, is_one_object, latest_status, parse_body
+from touchline.sources.store import input_version, publish, written_once
 from touchline.sources.tables import read_table, table_path
 from touchline.session import work_dir
 
 STATUS_COLUMNS = ["payload_id", "endpoint", "league_id", "request_team_id", "fetched_at", "status", "reason"]
 
 
-def payload_status(payloads: DataFrame) -> DataFrame:
-    """Every payload with its status ('current', 'superseded', 'rejected') and reason."""
-    return latest_status(classify(payloads))
+def feed_table(spark: SparkSession, base: str, name: str, root: str | None = None) -> DataFrame:
+    """A table made from the landed payloads, written once per version of them.
+
+    ``payloads`` holds all of them judged and laid out by endpoint, so the raw table is read once and each
+    table below reads the bodies of its endpoint alone.  ``payload_status`` has the status of every payload
+    without its body; ``teams``, ``standings`` and ``rosters`` are the flattened current payloads.
+    """
+    flatten = {"teams": flatten_teams, "standings": flatten_standings, "rosters": flatten_rosters}
+
+    def make() -> DataFrame:
+        if name == "payloads":
+            known = F.when(F.col("endpoint").isin(*ENDPOINTS), F.col("endpoint")).otherwise(F.lit("other"))
+            return classify(read_table(spark, base, "feed_payloads")).withColumn(BY_ENDPOINT, known)
+        if name == "payload_status":
+            return latest_status(feed_table(spark, base, "payloads", root)).select(*STATUS_COLUMNS)
+        return flatten[name](current_payloads(spark, base, root))
+
+    version = input_version(spark, [table_path(base, "feed_payloads")])
+    return written_once(spark, root or f"{work_dir(spark)}/feed", name, version, make,
+                        [BY_ENDPOINT] if name == "payloads" else None)
 
 
-def current_payloads(spark: SparkSession, base: str) -> DataFrame:
-    return payload_status(read_table(spark, base, "feed_payloads")).where(F.col("status") == "current")
+def current_payloads(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The latest good payload of every request."""
+    current = feed_table(spark, base, "payload_status", root).where("status = 'current'").select("payload_id")
+    return feed_table(spark, base, "payloads", root).join(current, "payload_id", "left_semi")
 
 
 # -------------------------------------------------------------- flatteners
@@ -103,17 +122,17 @@ def flatten_simple_rosters(current: DataFrame, min_ppg: float | None = None) ->
 
 def feed_teams(spark: SparkSession, base: str) -> DataFrame:
     """Current teams payloads flattened to one row per team."""
-    return flatten_teams(current_payloads(spark, base))
+    return feed_table(spark, base, "teams")
 
 
 def feed_standings(spark: SparkSession, base: str) -> DataFrame:
     """Current standings payloads flattened to one row per team entry."""
-    return flatten_standings(current_payloads(spark, base))
+    return feed_table(spark, base, "standings")
 
 
 def feed_rosters(spark: SparkSession, base: str) -> DataFrame:
     """All current roster payloads stacked, one row per athlete."""
-    return flatten_rosters(current_payloads(spark, base))
+    return feed_table(spark, base, "rosters")
 
 
 def simple_roster_flatten(spark: SparkSession, base: str, min_ppg: float | None = None) -> DataFrame:
@@ -128,19 +147,12 @@ def feed_ingest(spark: SparkSession, base: str, root: str | None = None) -> Data
     Tables are written once per input version, so a rerun or a restart after
     a stop produces the same tables without repeats.
     """
-    root = root or f"{work_dir(spark)}/feed"
+    for name in ("teams", "standings", "rosters"):
+        feed_table(spark, base, name, root)
     version = input_version(spark, [table_path(base, "feed_payloads")])
-    status = payload_status(read_table(spark, base, "feed_payloads"))
-    publish(status.select(*STATUS_COLUMNS), root, "payload_status", version)
-    done = read_published(spark, root, "payload_status", version)
-    raw = read_table(spark, base, "feed_payloads")
-    publish(raw.join(done.where("status = 'rejected'").select("payload_id", "reason"), "payload_id"),
-            root, "quarantine", version)
-    current = raw.join(done.where("status = 'current'").select("payload_id"), "payload_id", "left_semi")
-    publish(flatten_teams(current), root, "teams", version)
-    publish(flatten_standings(current), root, "standings", version)
-    publish(flatten_rosters(current), root, "rosters", version)
-    return done
+    written_once(spark, root or f"{work_dir(spark)}/feed", "quarantine", version,
+                 lambda: feed_table(spark, base, "payloads", root).where("not accepted").drop("accepted", BY_ENDPOINT))
+    return feed_table(spark, base, "payload_status", root)
 
 
 def _kind(v: Column) -> Column:
@@ -194,9 +206,8 @@ def enrich_rosters(rosters: DataFrame, teams: DataFrame, standings: DataFrame) -
 def feed_player_enriched(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Every rostered athlete with team details and standings; exported as headered CSV."""
     root = root or f"{work_dir(spark)}/feed"
-    current = current_payloads(spark, base)
-    teams, standings = flatten_teams(current), flatten_standings(current)
-    enriched = enrich_rosters(flatten_rosters(current), teams, standings)
+    teams, standings = feed_teams(spark, base), feed_standings(spark, base)
+    enriched = enrich_rosters(feed_rosters(spark, base), teams, standings)
     version = input_version(spark, [table_path(base, "feed_payloads")])
     teams_with_standings = teams.join(standings.drop("league_id"), "team_id", "left")
     publish(teams_with_standings, f"{root}/export", "teams_with_standings", version, fmt="csv", **KEEP_TEXT)
@@ -205,8 +216,7 @@ def feed_player_enriched(spark: SparkSession, base: str, root: str | None = None
 
 
 def teams_with_standings(spark: SparkSession, base: str) -> DataFrame:
-    current = current_payloads(spark, base)
-    return flatten_teams(current).join(flatten_standings(current), ["league_id", "team_id"], "inner")
+    return feed_teams(spark, base).join(feed_standings(spark, base), ["league_id", "team_id"], "inner")
 
 
 def standings_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -256,8 +266,7 @@ def roster_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def experience_vs_wins(spark: SparkSession, base: str) -> DataFrame:
     """Correlation of win rate with rounded team mean age and experience."""
-    current = current_payloads(spark, base)
-    e = enrich_rosters(flatten_rosters(current), flatten_teams(current), flatten_standings(current))
+    e = enrich_rosters(feed_rosters(spark, base), feed_teams(spark, base), feed_standings(spark, base))
     per_team = e.where(F.col("win_pct").isNotNull()).groupBy("team_id").agg(
         F.first("win_pct").alias("win_pct"), round_even(F.avg("age"), 2).alias("avg_age"),
         round_even(F.avg("experience"), 2).alias("avg_exp"))

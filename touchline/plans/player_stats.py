@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from touchline.operators.ranking import rank_dimension
 from touchline.operators.stats import (
-    corr_long, histogram, kernel_density, least_squares, sample_skewness, target_corr, variance_inflation,
+    corr_long, histogram, kernel_density, least_squares_lines, sample_skewness, target_corr, variance_inflation,
 )
 from touchline.plans import players as P
 
@@ -27,19 +27,11 @@ DEFAULT_TREND_PAIRS = [("goals", "market_value_eur"), ("player_rating", "market_
                        ("age", "market_value_eur")]
 
 
-def trend_lines_of(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    parts = [least_squares(df, x, y).select(F.lit(x).alias("x"), F.lit(y).alias("y"), "*") for x, y in pairs]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def trend_lines(spark: SparkSession, base: str, pairs: Sequence[tuple[str, str]] | None = None,
                 table: DataFrame | None = None) -> DataFrame:
     """Slope, intercept and r² of y on x for each pair (players by default)."""
     df = table if table is not None else P.player_rollup(spark, base)
-    return trend_lines_of(df, pairs or DEFAULT_TREND_PAIRS)
+    return least_squares_lines(df, pairs or DEFAULT_TREND_PAIRS)
 
 
 def density_curve(spark: SparkSession, base: str, column: str = "player_rating", points: int = 200) -> DataFrame:

@@ -1,12 +1,15 @@
 """Player valuation: match rows → current rows → players → rates → scores.
 
-The grain hierarchy is player-match → player → team.  Each step is one
-``groupBy().agg()`` or a column projection, so a whole chain compiles into a
-handful of shuffles on ``(player_id, match_id)``, ``player_id`` and ``team``.
+The grain hierarchy is player-match → player → team.  Three tables are written
+once per input version and then read by every analysis, each taking only the
+columns it needs: the current match rows, the players with their rates, and the
+scored players.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +18,11 @@ from touchline.operators.aggregate import latest_per_key, spec_rollup, table_sca
 from touchline.operators.ranking import (
     best_per_group, rank_dimension, top_k, top_n_per_group, within_group_percentiles,
 )
-from touchline.sources.store import materialize
+from touchline.session import work_dir
+from touchline.sources.store import input_version, written_once
 from touchline.sources.tables import (
     MATCH_COUNTS, MATCH_IDENTITY, MATCH_RATES, MATCH_SUMMABLE_DOUBLES,
-    read_table,
+    read_table, table_path,
 )
 
 # ---------------------------------------------------------------- match rows
@@ -52,8 +56,16 @@ def current_match_rows(raw: DataFrame, clean: bool = True) -> DataFrame:
     return latest_per_key(rows, ["player_id", "match_id"], [*delivery_order(), whole_row])
 
 
+def player_table(spark: SparkSession, base: str, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """A table made from the match rows alone, written once per version of them."""
+    version = input_version(spark, [table_path(base, "player_match_stats")])
+    return written_once(spark, f"{work_dir(spark)}/players", name, version, make)
+
+
 def read_current_match_rows(spark: SparkSession, base: str) -> DataFrame:
-    return current_match_rows(read_table(spark, base, "player_match_stats"))
+    """The current match rows; choosing them takes whole rows, reading them only the columns asked for."""
+    return player_table(spark, base, "current_match_rows",
+                        lambda: current_match_rows(read_table(spark, base, "player_match_stats")))
 
 
 def match_order() -> Column:
@@ -102,7 +114,8 @@ def per90_rates(players: DataFrame) -> DataFrame:
 
 
 def players_with_rates(spark: SparkSession, base: str) -> DataFrame:
-    return per90_rates(rollup_players(read_current_match_rows(spark, base)))
+    return player_table(spark, base, "rated_players",
+                        lambda: per90_rates(rollup_players(read_current_match_rows(spark, base))))
 
 
 # ------------------------------------------------------------------ scoring
@@ -156,9 +169,8 @@ def value_scores(players: DataFrame) -> DataFrame:
 
 
 def scored_players(spark: SparkSession, base: str) -> DataFrame:
-    """Rated players with scores.  The player table feeds several branches of the
-    scoring plan, so it is materialised once instead of re-aggregated per branch."""
-    return value_scores(materialize(players_with_rates(spark, base)))
+    """Rated players with scores."""
+    return player_table(spark, base, "scored_players", lambda: value_scores(players_with_rates(spark, base)))
 
 
 # ------------------------------------------------------------------ queries
@@ -166,7 +178,7 @@ def scored_players(spark: SparkSession, base: str) -> DataFrame:
 
 def player_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Current match rows rolled up to one row per player."""
-    return rollup_players(read_current_match_rows(spark, base))
+    return players_with_rates(spark, base).drop(*PER90, "cards_p90")
 
 
 def player_per90(spark: SparkSession, base: str) -> DataFrame:
@@ -274,9 +286,8 @@ def team_table(spark: SparkSession, base: str) -> DataFrame:
 
 def team_goal_chance(spark: SparkSession, base: str) -> DataFrame:
     """Squad size, squad value once per player, total goals and goals over shots per team."""
-    all_current = read_current_match_rows(spark, base)
-    current = all_current.where(F.col("team").isNotNull())
-    players = rollup_players(all_current).select("player_id", "market_value_eur")
+    current = read_current_match_rows(spark, base).where(F.col("team").isNotNull())
+    players = player_rollup(spark, base).select("player_id", "market_value_eur")
     per_team_player = current.groupBy("team", "player_id").agg(
         F.sum("goals").alias("g"), F.sum("shots").alias("s"))
     valued = per_team_player.join(players, "player_id", "left")

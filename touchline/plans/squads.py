@@ -21,7 +21,7 @@ RATES = [*P.PER90, "cards_p90"]
 
 def player_scores_by_team(spark: SparkSession, base: str) -> DataFrame:
     """How deep each squad is: players, and the spread of their value scores."""
-    s = materialize(P.scored_players(spark, base).where(F.col("team").isNotNull()).select("team", "value_score"))
+    s = P.scored_players(spark, base).where(F.col("team").isNotNull()).select("team", "value_score")
     teams = s.groupBy("team").agg(
         F.count(F.lit(1)).alias("players"), F.count("value_score").alias("scored_players"),
         F.min("value_score").alias("min_score"), F.max("value_score").alias("max_score"))
@@ -38,8 +38,7 @@ def player_alternatives(spark: SparkSession, base: str, player_id: int | None =
     constant there does not count.  Without ``player_id`` the most valuable
     player with a position is compared.
     """
-    rated = materialize(P.players_with_rates(spark, base).select(
-        "player_id", "player_name", "team", "position", "market_value_eur", *RATES), "rated")
+    rated = P.players_with_rates(spark, base)
     known = rated.where(F.col("position").isNotNull() & F.col("market_value_eur").isNotNull())
     if player_id is not None:
         known = known.where(F.col("player_id") == player_id)

@@ -20,7 +20,7 @@ from touchline.operators.models import (
 )
 from touchline.operators.ranking import rank_dimension, top_k, top_n_per_group
 from touchline.plans import players as P
-from touchline.sources.store import input_version, materialize, publish, read_published
+from touchline.sources.store import input_version, materialize, publish, read_published, written_once
 from touchline.sources.tables import read_table, table_path
 from touchline.session import work_dir
 
@@ -65,18 +65,22 @@ def player_holdout_split(spark: SparkSession, base: str) -> DataFrame:
 
 
 class Valuation:
-    """One valuation run over a folder of tables: shared features, saved models."""
+    """One valuation run over a folder of tables: shared features, saved models.
+
+    ``players`` is the player table with rates to model; by default that of all current match rows.
+    ``label`` keeps tables and models of another player table apart.
+    """
 
     def __init__(self, spark: SparkSession, base: str, root: str | None = None,
-                 trees: int = 300, depth: int = 8, seed: int = SEED):
+                 trees: int = 300, depth: int = 8, seed: int = SEED, players: DataFrame | None = None, label: str = ""):
         self.spark, self.base = spark, base
         self.trees, self.depth, self.seed = trees, depth, seed
         self.root = root or f"{work_dir(spark)}/valuation"
         # The version covers the input files and the feature layout, so a
         # changed feature list never reuses tables or models of an older one.
         layout = hashlib.sha256(",".join(FEATURES + IDENTITY).encode()).hexdigest()[:8]
-        self.version = input_version(spark, [table_path(base, "player_match_stats")]) + "-" + layout
-        rated = P.players_with_rates(spark, base)
+        self.version = input_version(spark, [table_path(base, "player_match_stats")]) + "-" + layout + label
+        rated = P.players_with_rates(spark, base) if players is None else players
         feats = value_features(rated, tuple(IDENTITY)).withColumn("is_holdout", holdout_flag("player_id", SEED))
         # Written once per input version: every valuation query of the same
         # exports shares one feature table (and the models fitted on it), and
@@ -231,33 +235,33 @@ def player_valuation_run(spark: SparkSession, base: str, root: str | None = None
     the scored player table and the dashboard document."""
     from touchline.plans.ingest import accepted_current_rows
 
-    v = Valuation(spark, base, root)
-    players = P.per90_rates(P.rollup_players(accepted_current_rows(spark, base)))
-    publish(players, f"{v.root}/tables", "players", v.version)
-    players = read_published(spark, f"{v.root}/tables", "players", v.version)
-    scored = P.value_scores(players)
-    publish(comparison(v), f"{v.root}/tables", "model_metrics", v.version)
+    tables = f"{root or work_dir(spark) + '/valuation'}/tables"
+    version = input_version(spark, [table_path(base, "player_match_stats")]) + "-valid"
+    # Scores, features, models and the document all come from this one table.
+    scored = written_once(spark, tables, "players", version, lambda: P.value_scores(materialize(
+        P.per90_rates(P.rollup_players(accepted_current_rows(spark, base))), "players")))
+    v = Valuation(spark, base, root, players=scored, label="-valid")
+    publish(comparison(v), tables, "model_metrics", v.version)
     proj = v.projected("forest").drop("age", "market_value_eur")
     out = scored.select("player_id", "player_name", "team", "position", F.col("age").cast("long").alias("age"),
                         "market_value_eur", "value_score").join(proj, "player_id", "left")
     out = out.withColumn("value_gap_eur", F.col("projected_value") - F.col("market_value_eur").cast("double"))
     out = out.withColumn("value_gap_pct", nullable_ratio("value_gap_eur", "market_value_eur") * F.lit(100.0))
-    publish(out, f"{v.root}/tables", "scored_players", v.version)
-    result = read_published(spark, f"{v.root}/tables", "scored_players", v.version)
-    publish(report_document(spark, v, players), f"{v.root}/reports", "valuation_report", v.version, fmt="json")
+    result = written_once(spark, tables, "scored_players", v.version, lambda: out)
+    publish(report_document(spark, v, scored), f"{v.root}/reports", "valuation_report", v.version, fmt="json")
     return result
 
 
-def report_document(spark: SparkSession, v: Valuation, players: DataFrame) -> DataFrame:
+def report_document(spark: SparkSession, v: Valuation, scored: DataFrame) -> DataFrame:
     """One nested document: team table, leaderboards per position, deal boards, headline figures.
 
-    ``players`` is a materialised player table with rates; every part is
+    ``scored`` is a written table of scored players; every part is
     derived from it, so the match rows are not read again.  Each part is
     bounded (one row per team, eight per position, fifteen per board), so it
     is packed into a single row.
     """
-    teams = P.team_table_from(players)
-    boards = P.leaderboards(P.value_scores(players))
+    teams = P.team_table_from(scored)
+    boards = P.leaderboards(scored)
     deals = deal_boards(value_gaps(v.projected("forest"), v.identity()))
     team_doc = teams.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("teams"))
     pos = boards.where(F.col("board") == "position").groupBy("position_group").agg(
@@ -265,7 +269,7 @@ def report_document(spark: SparkSession, v: Valuation, players: DataFrame) -> Da
     pos_doc = pos.agg(F.map_from_entries(F.collect_list(F.struct("position_group", "top"))).alias("top_by_position"))
     deal_doc = deals.agg(F.sort_array(F.collect_list(F.struct("board", "team_key", "rank", "player_id", "label",
                                                               "value_gap_pct"))).alias("deals"))
-    kpi = P.transfer_summary_from(players)
+    kpi = P.transfer_summary_from(scored)
     row = spark.range(1).select(
         team_doc.scalar().alias("teams"), pos_doc.scalar().alias("top_by_position"),
         deal_doc.scalar().alias("deals"), kpi.select(F.struct("*")).scalar().alias("headline"))
@@ -274,8 +278,7 @@ def report_document(spark: SparkSession, v: Valuation, players: DataFrame) -> Da
 
 def valuation_report_json(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The dashboard document as one JSON text."""
-    players = materialize(P.players_with_rates(spark, base), "players")
-    return report_document(spark, Valuation(spark, base, root), players)
+    return report_document(spark, Valuation(spark, base, root), P.scored_players(spark, base))
 
 
 # ------------------------------------------------------------ team regression

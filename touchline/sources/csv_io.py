@@ -8,6 +8,8 @@ so the sink writes struct, array and map columns as JSON text.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,8 +29,9 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, mode: str = "
     very large exports should come as several files.  An empty field is NULL,
     a quoted empty one is empty text.
     """
+    nothing = uuid.uuid4().hex  # what the reader itself puts where a field is empty; no text can equal it
     return (spark.read.schema(schema).options(**KEEP_TEXT).option("multiLine", True).option("mode", mode)
-            .option("nullValue", "\0").option("emptyValue", "").csv(path))
+            .option("nullValue", nothing).option("emptyValue", "").csv(path))
 
 
 def flat_for_csv(df: DataFrame) -> DataFrame:

@@ -51,6 +51,9 @@ ENDPOINTS: dict[str, tuple[str, T.StructType]] = {
 }
 
 
+BY_ENDPOINT = "laid_out_by"  # the column that divides a written payload table into folders
+
+
 def required_field() -> Column:
     """The top-level field each endpoint's body must carry (NULL for unknown endpoints)."""
     return F.create_map(*[x for ep, (field, _) in ENDPOINTS.items() for x in (F.lit(ep), F.lit(field))])[
@@ -107,4 +110,6 @@ def parse_body(current: DataFrame, endpoint: str) -> DataFrame:
     """Current payloads of one endpoint with ``doc`` parsed under its declared schema."""
     _, schema = ENDPOINTS[endpoint]
     rows = current.where(F.col("endpoint") == endpoint)
+    if BY_ENDPOINT in current.columns:  # other endpoints' files are not opened
+        rows = rows.where(F.col(BY_ENDPOINT) == endpoint)
     return rows.withColumn("doc", F.from_json("body", schema))

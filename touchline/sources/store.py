@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import lru_cache
 from importlib import resources
@@ -153,3 +153,11 @@ def read_published(spark: SparkSession, root: str, name: str, version: str, fmt:
     if path is None:
         raise FileNotFoundError(f"table {name} has no committed version {version} under {root}")
     return spark.read.format(fmt).options(**options).load(path)
+
+
+def written_once(spark: SparkSession, root: str, name: str, version: str, make: Callable[[], DataFrame],
+                 partition_by: list[str] | None = None) -> DataFrame:
+    """Table ``name`` for an input version; ``make`` is only called, and its result written, if nobody has yet."""
+    if committed_path(spark, root, name, version) is None:
+        publish(make(), root, name, version, partition_by=partition_by)
+    return read_published(spark, root, name, version)
