@@ -299,6 +299,13 @@ def test_languages_hold_on_documents_not_learned_from(learned):
     assert language.identify(table.where("false")).count() == 0
 
 
+def test_number_signs_are_no_letters(spark, learned):
+    odd = spark.createDataFrame([(2000 + i, t, None) for i, t in enumerate(["½ ²", "Ⅷ ①", "٣ 3", "_", "½a", "一"])],
+                                "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.identify(learned[0].select(odd.columns).union(odd)).collect()}
+    assert {i for i in range(2000, 2006) if found[i] == "und"} == {2000, 2001, 2002, 2003}
+
+
 def test_all_letters_of_text_without_blanks_count():
     def weights(word):
         cells, _ = language.features([word])

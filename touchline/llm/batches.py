@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.llm.words import library_tokenizer
 from touchline.session import ship_library
 
 # Texts of this many bytes are worked on at a time, which bounds a worker's memory.
@@ -42,6 +43,7 @@ def map_texts(df: DataFrame, fn: Callable[[pa.Array, list], dict[str, list]], sc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
 
+        library_tokenizer.cache_clear()  # a worker that tokenised before lets go of the words it remembered
         types = [to_arrow_type(f.dataType) for f in added]
         for whole in batches:
             for part in slices(whole, 1):
@@ -61,6 +63,7 @@ def keep_texts(df: DataFrame, fn: Callable[[list[str]], np.ndarray], text_col: s
     at = df.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library_tokenizer.cache_clear()
         for whole in batches:
             for part in slices(whole, at):
                 yield part.filter(pa.array(fn([t or "" for t in part.column(at).to_pylist()])))

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from touchline.llm.batches import map_texts
 from touchline.llm.learning import Adam, remainder, sum_over_texts
 
-WORD = re.compile(r"[^\W\d_]+")
+# Signs such as ½ and Ⅷ belong to words for regular expressions, but are no letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(128, 0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 CELLS, LEXICON = 1 << 16, 1 << 15
 STEPS = 64  # words that are followed one by one; blocks of them run side by side
 
