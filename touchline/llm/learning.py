@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import slices
+from touchline.llm.words import library_tokenizer
 from touchline.session import ship_library
 
 
@@ -27,6 +28,7 @@ def sum_over_texts(df: DataFrame, count: Callable[[Iterable[list]], np.ndarray],
     ship_library(df.sparkSession)
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library_tokenizer.cache_clear()  # as in batches: other work begins
         total = count([c.to_pylist() for c in b.columns] for whole in batches for b in slices(whole, 0))
         for i in range(0, size, piece):
             part = total[i:i + piece].astype("<i8")
