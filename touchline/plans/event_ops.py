@@ -9,6 +9,8 @@ means a repeated export row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,6 +150,57 @@ def gate_overload_from(entries: DataFrame, gates: DataFrame) -> DataFrame:
         (F.try_divide(F.col("peak.fans").cast("double"), capacity.cast("double")) * F.lit(100.0)).alias("peak_load_pct"))
 
 
+def event_day_sheet(spark: SparkSession, base: str) -> DataFrame:
+    """Each event day's spending, waiting, incidents and crew cost against the fans who came.
+
+    Every table is summed by day before the days meet, so a day that only one of them has gets its row too.
+    """
+    fans, crew = F.col("fans_entered").cast("long"), F.col("workers_scheduled").cast("long")
+    zero = {"fans": "long", "waited": "decimal(38,2)", "concession_revenue": MONEY, "incidents": "long",
+            "workers": "long", "labour_cost": "decimal(38,4)"}
+
+    def days(name: str, day, **sums) -> DataFrame:
+        per_day = loaded(spark, base, name).groupBy(day.alias("event_date")).agg(*[s.alias(c) for c, s in sums.items()])
+        return per_day.select("event_date", *[
+            (F.col(c) if c in sums else F.lit(0)).cast(kind).alias(c) for c, kind in zero.items()])
+
+    date = F.col("event_date")
+    parts = [
+        days("ops_gate_entries", date, fans=F.sum(fans), waited=F.sum(fans * F.col("avg_wait_time_minutes"))),
+        days("ops_concessions", F.to_date("sold_at"), concession_revenue=F.sum("revenue")),
+        days("ops_incidents", date, incidents=F.count(F.lit(1))),
+        days("ops_staffing", date, workers=F.sum(crew), labour_cost=F.sum(crew * F.col("hours_per_worker") * F.col("hourly_rate"))),
+    ]
+    day = reduce(DataFrame.unionByName, parts).groupBy("event_date").agg(*[
+        F.sum(c).cast(kind).alias(c) for c, kind in zero.items()])
+
+    def per_fan(c: str, times: float = 1.0):
+        return F.when(F.col("fans") != 0, F.col(c).cast("double") / F.col("fans") * F.lit(times))
+
+    return day.select(
+        "event_date", "fans", per_fan("waited").alias("avg_wait_minutes"), "concession_revenue",
+        per_fan("concession_revenue").alias("revenue_per_fan"), "incidents",
+        per_fan("incidents", 10_000.0).alias("incidents_per_10k_fans"), "workers", "labour_cost",
+        per_fan("labour_cost").alias("labour_cost_per_fan"))
+
+
+EVENT_DAY_SHEET_SQL = """
+WITH g AS (SELECT event_date, sum(fans_entered) AS fans, sum(fans_entered * avg_wait_time_minutes::DOUBLE) AS waited
+           FROM (SELECT DISTINCT * FROM ops_gate_entries) GROUP BY 1),
+c AS (SELECT CAST(sold_at AS DATE) AS event_date, sum(revenue) AS r FROM (SELECT DISTINCT * FROM ops_concessions) GROUP BY 1),
+i AS (SELECT event_date, count(*) AS n FROM (SELECT DISTINCT * FROM ops_incidents) GROUP BY 1),
+s AS (SELECT event_date, sum(workers_scheduled) AS w,
+             sum(CAST(workers_scheduled * hours_per_worker * hourly_rate AS DECIMAL(38,4))) AS cost
+      FROM (SELECT DISTINCT * FROM ops_staffing) GROUP BY 1),
+d AS (SELECT event_date, CAST(coalesce(fans, 0) AS BIGINT) AS fans, waited, CAST(coalesce(r, 0) AS DECIMAL(38,2)) AS r,
+             coalesce(n, 0) AS n, CAST(coalesce(w, 0) AS BIGINT) AS w, CAST(coalesce(cost, 0) AS DECIMAL(38,4)) AS cost
+      FROM g FULL JOIN c USING (event_date) FULL JOIN i USING (event_date) FULL JOIN s USING (event_date))
+SELECT event_date, fans, waited / nullif(fans, 0) AS avg_wait_minutes, r AS concession_revenue,
+       r::DOUBLE / nullif(fans, 0) AS revenue_per_fan, n AS incidents,
+       n * 10000.0::DOUBLE / nullif(fans, 0) AS incidents_per_10k_fans, w AS workers, cost AS labour_cost,
+       cost::DOUBLE / nullif(fans, 0) AS labour_cost_per_fan FROM d"""
+
+
 def gate_overload(spark: SparkSession, base: str) -> DataFrame:
     """How often each gate takes in more fans in an hour than it is built for, and its fullest hour."""
     return gate_overload_from(loaded(spark, base, "ops_gate_entries"), loaded(spark, base, "ops_gates"))

@@ -150,6 +150,7 @@ OPS_DEPARTMENT_BUDGETS = T.StructType([
 SCHEMAS: dict[str, T.StructType] = {
     "player_match_stats": PLAYER_MATCH_STATS,
     "feed_payloads": FEED_PAYLOADS,
+    "standings_payloads": FEED_PAYLOADS,
     "team_seasons": TEAM_SEASONS,
     "player_contracts": PLAYER_CONTRACTS,
     "ad_broadcasts": AD_BROADCASTS,

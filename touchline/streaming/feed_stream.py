@@ -5,8 +5,8 @@ rejected ones go to the quarantine log at once.  Accepted payloads are keyed
 by request (endpoint, league, team); the state store holds the request's
 current (fetched_at, payload_id), so a newer payload becomes current and the
 one it replaces is re-emitted as superseded.  Flattened rows are written per
-batch tagged with their payload id; the current tables keep the rows of
-payloads whose latest status is 'current'.
+batch tagged with their payload id; the current tables, written on demand, hold
+the rows of payloads whose latest status is 'current'.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from touchline.functions.columns import micros_to_ntz, ntz_to_micros
-from touchline.plans.feeds import STATUS_COLUMNS, flatten_rosters, flatten_standings, flatten_teams
+from touchline.plans.feeds import FEED_STANDINGS_CTE_SQL, STATUS_COLUMNS, flatten_rosters, flatten_standings, flatten_teams
 from touchline.sources.feeds import classify, request_key
-from touchline.sources.store import publish
+from touchline.sources.store import publish, written_once
 from touchline.session import ship_library
-from touchline.streaming.sinks import fold_latest, read_log
+from touchline.streaming.sinks import committed_batches, fold_latest, read_log
 
 STATUS_OUT = T.StructType([
     T.StructField("payload_id", T.LongType()), T.StructField("endpoint", T.StringType()),
@@ -117,10 +117,42 @@ def feed_status(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def current_flattened(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """Flattened rows of the payloads that are current now."""
-    flat = read_log(spark, root, f"flat_{name}")
-    if flat is None:
-        return None
-    cur = feed_status(spark, root).where("status = 'current'").select("payload_id")
-    return flat.join(cur, "payload_id", "left_semi").drop("payload_id", "_batch")
+def current_flattened(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Flattened rows of the payloads that are current now, with the league and team asked for.
+
+    ``publish_current_tables`` writes them as one table.  All rows of a payload come and go
+    together, so nothing of a replaced one stays.
+    """
+    logs = [len(committed_batches(spark, root, log)) for log in (f"flat_{name}", "accepted_status")]
+    current = feed_status(spark, root).where("status = 'current'").select(
+        "payload_id", F.col("league_id").alias("request_league_id"), F.col("request_team_id"))
+    return written_once(spark, f"{root}/current", name, "-".join(f"{n:09d}" for n in logs), lambda: read_log(
+        spark, root, f"flat_{name}").drop("_batch").join(current, "payload_id"))
+
+
+def publish_current_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Current teams, standings and rosters after the batches so far.
+
+    A table is written again only after new batches; readers of the one before are not disturbed.
+    """
+    return {name: current_flattened(spark, root, name) for name in ("teams", "standings", "rosters")}
+
+
+def team_board(teams: DataFrame, standings: DataFrame, rosters: DataFrame) -> DataFrame:
+    """One row per listed team with its standing and the size of its roster."""
+    key = ["league_id", "team_id"]
+    sizes = rosters.groupBy(F.col("request_league_id").alias("league_id"), F.col("request_team_id").alias("team_id")).agg(
+        F.count(F.lit(1)).alias("roster_size"))
+    return (teams.select(*key, "display_name", "abbreviation")
+            .join(standings.select(*key, "conference", "division", "wins", "losses", "win_pct"), key, "left")
+            .join(sizes, key, "left").na.fill(0, ["roster_size"]))
+
+
+TEAM_BOARD_SQL = "WITH " + FEED_STANDINGS_CTE_SQL + """,
+gr AS (SELECT league_id, request_team_id AS team_id, unnest(CAST(body->'athletes' AS JSON[])) AS g
+       FROM cur WHERE endpoint = 'roster'),
+sizes AS (SELECT league_id, team_id, CAST(sum(coalesce(json_array_length(g->'items'), 0)) AS BIGINT) AS n
+          FROM gr GROUP BY league_id, team_id)
+SELECT league_id, team_id, display_name, abbreviation, conference, division, wins, losses, win_pct,
+       coalesce(n, 0) AS roster_size
+FROM teams LEFT JOIN standings USING (league_id, team_id) LEFT JOIN sizes USING (league_id, team_id)"""
