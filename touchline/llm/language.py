@@ -21,13 +21,19 @@ from pyspark.sql import functions as F
 from touchline.llm.batches import map_texts
 from touchline.llm.learning import Adam, remainder, sum_over_texts
 
-# Signs such as ½ and Ⅷ belong to words for regular expressions, but are no letters.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(128, 0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+WORD = re.compile(r"[^\W\d_]+")  # letters, but number signs such as ½ and Ⅷ too
 CELLS, LEXICON = 1 << 16, 1 << 15
 STEPS = 64  # words that are followed one by one; blocks of them run side by side
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters of a text, in lower case."""
+    found = WORD.findall(text.lower())
+    if not found or "".join(found).isalpha():
+        return found
+    return [part for w in found for part in "".join(c if c.isalpha() else " " for c in w).split()]
+
+
 def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Cells of the words' trigrams, beginnings and endings, and the number of the word that each belongs to."""
     edged = [f"^{w}$" for w in words]
@@ -60,7 +66,7 @@ def lexicon(docs: DataFrame, languages: list[str]) -> np.ndarray:
         total, cell = np.zeros(size, np.int64), {}
         for texts, langs in batches:
             for text, lang in zip(texts, langs):
-                words = WORD.findall((text or "").lower())
+                words = words_of(text or "")
                 for w in set(words).difference(cell):
                     cell[w] = zlib.crc32(w.encode("utf-8", "replace")) % LEXICON
                 at = np.fromiter(map(cell.__getitem__, words), np.int64, len(words))
@@ -151,7 +157,7 @@ class Tagger:
         for _ in range(epochs):
             order = rng.permutation(len(texts))
             for i in range(0, len(order), 8 * chain):
-                rows = [(WORD.findall(texts[j][0].lower()), texts[j][1]) for j in order[i:i + 8 * chain]]
+                rows = [(words_of(texts[j][0]), texts[j][1]) for j in order[i:i + 8 * chain]]
                 rows = [r for r in rows if r[0]]
                 if not rows:
                     continue
@@ -177,7 +183,7 @@ class Tagger:
 
     def label(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """The language of each text and its share of the words' probabilities; ``und`` without letters."""
-        rows = [WORD.findall(t.lower()) for t in texts]
+        rows = [words_of(t) for t in texts]
         if len(self.known) > 200_000:
             self.known, self.rows = {}, self.rows[:0]
         new = list(set().union(*rows).difference(self.known))
