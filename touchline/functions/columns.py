@@ -131,31 +131,3 @@ def nan_to_null(c: str | Column) -> Column:
     """Floating NaN is treated as missing everywhere in this library."""
     x = col_of(c)
     return F.when(F.isnan(x), None).otherwise(x)
-
-
-_US_PER_DAY = 86_400_000_000
-
-
-def ntz_to_micros(c: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp, from its fields.
-
-    Field extraction ignores the session time zone, so wall times inside a
-    daylight-saving gap keep their value (a cast to TIMESTAMP would move them).
-    """
-    t = col_of(c)
-    return (F.unix_date(F.to_date(t)).cast("long") * F.lit(_US_PER_DAY)
-            + F.hour(t).cast("long") * F.lit(3_600_000_000) + F.minute(t).cast("long") * F.lit(60_000_000)
-            + (F.extract(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long"))
-
-
-def micros_to_ntz(c: str | Column) -> Column:
-    """The zone-less timestamp ``c`` microseconds after 1970-01-01 (inverse of ``ntz_to_micros``)."""
-    us = col_of(c).cast("long")
-    day = F.floor(us / F.lit(_US_PER_DAY)).cast("long")
-    rest = us - day * F.lit(_US_PER_DAY)
-    date = F.date_from_unix_date(day.cast("int"))
-    secs = (rest % F.lit(60_000_000)).cast("decimal(16,6)") / F.lit(1_000_000)
-    return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date),
-                                (rest / F.lit(3_600_000_000)).cast("int"),
-                                ((rest % F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int"),
-                                secs.cast("decimal(8,6)"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.streaming.sinks import batch_writer, fold_latest, read_log
+from touchline.streaming.sinks import batch_writer, fold_latest, merge_log
 
 MONEY = "decimal(38,2)"
 
@@ -30,8 +30,7 @@ def start_concession_totals(stream: DataFrame, root: str, checkpoint: str) -> St
 
 def concession_totals(spark: SparkSession, root: str, gates: DataFrame) -> DataFrame:
     """Current totals per gate and sale date, named from the gate dimension (NULL when unknown)."""
-    log = read_log(spark, root, "concession_totals")
-    latest = fold_latest(log, ["gate_id", "sale_date"])
+    latest = merge_log(spark, root, "concession_totals", lambda log: fold_latest(log, ["gate_id", "sale_date"]))
     names = gates.select("gate_id", "gate_name").dropDuplicates(["gate_id"])
     return latest.join(names, "gate_id", "left").select("gate_id", "sale_date", "gate_name", "batches", "units",
                                                          "revenue")

@@ -1,147 +1,73 @@
 """Feed payloads ingested continuously as they land.
 
-Every payload is classified on arrival (the same rules as the batch ingest);
-rejected ones go to the quarantine log at once.  Accepted payloads are keyed
-by request (endpoint, league, team); the state store holds the request's
-current (fetched_at, payload_id), so a newer payload becomes current and the
-one it replaces is re-emitted as superseded.  Flattened rows are written per
-batch tagged with their payload id; the current tables, written on demand, hold
-the rows of payloads whose latest status is 'current'.
+Every payload is classified on arrival by the rules of the batch ingest.
+Rejected ones go to the quarantine log at once; accepted ones are flattened
+under their payload id.  Which payload of a request (endpoint, league, team) is
+current follows from the log of all arrivals: the greatest (fetched_at,
+payload_id).  One that has been replaced never comes back, so its flattened
+rows are left out of the current tables for good.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from touchline.functions.columns import micros_to_ntz, ntz_to_micros
 from touchline.plans.feeds import FEED_STANDINGS_CTE_SQL, STATUS_COLUMNS, flatten_rosters, flatten_standings, flatten_teams
-from touchline.sources.feeds import classify, request_key
-from touchline.sources.store import publish, written_once
-from touchline.session import ship_library
-from touchline.streaming.sinks import committed_batches, fold_latest, read_log
-
-STATUS_OUT = T.StructType([
-    T.StructField("payload_id", T.LongType()), T.StructField("endpoint", T.StringType()),
-    T.StructField("league_id", T.StringType()), T.StructField("request_team_id", T.StringType()),
-    T.StructField("fetched_us", T.LongType()), T.StructField("status", T.StringType()),
-])
-STATE = T.StructType([T.StructField("fetched_us", T.LongType()), T.StructField("payload_id", T.LongType())])
-
-
-def update_request(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    endpoint, league, team = key
-    held = state.get if state.exists else None
-    held_id = int(held[1]) if held else None
-    arrivals = pd.concat(list(batches), ignore_index=True)
-    best = (int(held[0]), int(held[1])) if held else None
-    for row in arrivals.itertuples(index=False):
-        cand = (int(row.fetched_us), int(row.payload_id))
-        if best is None or cand > best:
-            best = cand
-    rows = [(int(r.payload_id), int(r.fetched_us)) for r in arrivals.itertuples(index=False)]
-    if held_id is not None and best[1] != held_id:
-        rows.append((held_id, int(held[0])))
-    state.update(best)
-    yield pd.DataFrame({
-        "payload_id": [p for p, _ in rows], "endpoint": endpoint, "league_id": league, "request_team_id": team,
-        "fetched_us": [f for _, f in rows],
-        "status": ["current" if p == best[1] else "superseded" for p, _ in rows],
-    })
-
-
-def _handle_batch(root: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:012d}"
-        publish(batch.withColumn("_batch", F.lit(batch_id).cast("long")), root, "accepted_status", version)
+from touchline.sources.feeds import classify, latest_status, request_key
+from touchline.sources.store import publish, written
+from touchline.streaming.sinks import committed_batches, merge_log, read_log
 
-    return handle
+FLATTENED = {"teams": flatten_teams, "standings": flatten_standings, "rosters": flatten_rosters}
 
 
 def _handle_arrivals(root: str):
-    """Per arriving batch: quarantine rejects, log their status, flatten accepted payloads."""
+    """Per batch: quarantine rejects, flatten accepted payloads, and log all arrivals last of all."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
-        tagged = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        publish(tagged.where(~F.col("accepted")).select("payload_id", "endpoint", "league_id",
-                                                        "request_team_id", "fetched_at", "body", "reason"),
-                root, "quarantine", version)
-        publish(tagged.where(~F.col("accepted")).select(
-            *STATUS_COLUMNS[:-2], F.lit("rejected").alias("status"), "reason", "_batch"),
-            root, "rejected_status", version)
-        accepted = batch.where("accepted")
-        for name, flat in (("teams", flatten_teams), ("standings", flatten_standings),
-                           ("rosters", flatten_rosters)):
-            publish(flat(accepted, keep=["payload_id"]), root, f"flat_{name}", version)
+        arrival = ["payload_id", *request_key(), "fetched_at"]
+        with written(classify(batch), "arrivals") as judged:  # read and checked once for all tables
+            publish(judged.where("not accepted").select(*arrival, "body", "reason"), root, "quarantine", version)
+            for name, flatten in FLATTENED.items():
+                rows = flatten(judged.where("accepted").withColumn("asked_league_id", F.col("league_id"))
+                               .withColumn("asked_team_id", F.col("request_team_id")),
+                               keep=["payload_id", "asked_league_id", "asked_team_id"])
+                publish(rows, root, f"flat_{name}", version)
+            publish(judged.select(*arrival, "accepted", "reason"), root, "arrivals", version)
 
     return handle
 
 
-def start_feed_stream(stream: DataFrame, root: str, checkpoint: str) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the two legs of the feed stream: arrivals (quarantine, flattening) and request state."""
-    ship_library(stream.sparkSession)
-    classified = classify(stream)
-    arrivals = (classified.writeStream.option("checkpointLocation", f"{checkpoint}/arrivals")
-                .foreachBatch(_handle_arrivals(root)).start())
-    accepted = classified.where("accepted").withColumn(
-        "fetched_us", ntz_to_micros("fetched_at"))
-    status = accepted.groupBy(*request_key()).applyInPandasWithState(
-        update_request, STATUS_OUT, STATE, "update", GroupStateTimeout.NoTimeout)
-    states = (status.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/requests")
-              .foreachBatch(_handle_batch(root)).start())
-    return arrivals, states
+def start_feed_stream(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Start the feed stream: payloads in; quarantine, flattened rows and arrivals out."""
+    return (stream.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(_handle_arrivals(root)).start())
 
 
 def feed_status(spark: SparkSession, root: str) -> DataFrame:
-    """Status of every payload seen so far: latest accepted status, or rejected with its reason."""
-    parts = []
-    acc = read_log(spark, root, "accepted_status")
-    if acc is not None:
-        latest = fold_latest(acc, ["payload_id"])
-        parts.append(latest.select("payload_id", "endpoint", "league_id", "request_team_id",
-                                   micros_to_ntz("fetched_us").alias("fetched_at"),
-                                   "status", F.lit(None).cast("string").alias("reason")))
-    rej = read_log(spark, root, "rejected_status")
-    if rej is not None:
-        parts.append(rej.select(*STATUS_COLUMNS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def current_flattened(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Flattened rows of the payloads that are current now, with the league and team asked for.
-
-    ``publish_current_tables`` writes them as one table.  All rows of a payload come and go
-    together, so nothing of a replaced one stays.
-    """
-    logs = [len(committed_batches(spark, root, log)) for log in (f"flat_{name}", "accepted_status")]
-    current = feed_status(spark, root).where("status = 'current'").select(
-        "payload_id", F.col("league_id").alias("request_league_id"), F.col("request_team_id"))
-    return written_once(spark, f"{root}/current", name, "-".join(f"{n:09d}" for n in logs), lambda: read_log(
-        spark, root, f"flat_{name}").drop("_batch").join(current, "payload_id"))
+    """Status of every payload seen so far: current, superseded, or rejected with its reason."""
+    return latest_status(read_log(spark, root, "arrivals")).select(*STATUS_COLUMNS)
 
 
 def publish_current_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Current teams, standings and rosters after the batches so far.
+    """Current teams, standings and rosters after the batches so far, with the league and team asked for.
 
-    A table is written again only after new batches; readers of the one before are not disturbed.
+    All rows of a payload come and go together, so nothing of a replaced one
+    stays.  A table is written again only after new batches; readers of the one
+    before are not disturbed.
     """
-    return {name: current_flattened(spark, root, name) for name in ("teams", "standings", "rosters")}
+    last = max(committed_batches(spark, root, "arrivals"))
+    current = feed_status(spark, root).where("status = 'current'").select("payload_id")
+    return {name: merge_log(spark, root, f"flat_{name}", lambda rows: rows.join(current, "payload_id", "left_semi"), last)
+            for name in FLATTENED}
 
 
 def team_board(teams: DataFrame, standings: DataFrame, rosters: DataFrame) -> DataFrame:
     """One row per listed team with its standing and the size of its roster."""
     key = ["league_id", "team_id"]
-    sizes = rosters.groupBy(F.col("request_league_id").alias("league_id"), F.col("request_team_id").alias("team_id")).agg(
+    sizes = rosters.groupBy(F.col("asked_league_id").alias("league_id"), F.col("asked_team_id").alias("team_id")).agg(
         F.count(F.lit(1)).alias("roster_size"))
     return (teams.select(*key, "display_name", "abbreviation")
             .join(standings.select(*key, "conference", "division", "wins", "losses", "win_pct"), key, "left")

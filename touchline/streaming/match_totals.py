@@ -1,109 +1,48 @@
 """Player season totals kept current as match rows and corrections stream in.
 
-State is kept per player in the streaming state store: for each of the
-player's matches, the delivery currently in force (latest ``ingested_at``,
-ties broken by minutes, goals and market value, the same rule as the batch
-rollup).
-A correction replaces its match's delivery; an exact repeat replaces it with
-itself.  Each micro-batch emits the new totals of the players it touched,
-and the sink keeps the latest totals per player.
+The delivery in force of a match is the greatest one: latest ``ingested_at``,
+ties broken by minutes, goals, market value and assists, as in the batch rollup.
+A maximum does not care in which order rows arrive or how often, so the stream
+needs no state of its own: each micro-batch is reduced to one delivery a match
+and logged, and merging the log replaces corrected matches.  A new match costs
+one row, however long the player's history is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from touchline.functions.columns import micros_to_ntz, ntz_to_micros
-from touchline.plans.players import clean_match_rows
-from touchline.session import ship_library
-from touchline.streaming.sinks import batch_writer, fold_latest, read_log
-
-TOTALS = T.StructType([
-    T.StructField("player_id", T.LongType()), T.StructField("matches_played", T.LongType()),
-    T.StructField("goals", T.LongType()), T.StructField("assists", T.LongType()),
-    T.StructField("minutes_played", T.LongType()), T.StructField("last_ingested_us", T.LongType()),
-])
-STATE = T.StructType([
-    T.StructField("match_ids", T.ArrayType(T.LongType())), T.StructField("ingested", T.ArrayType(T.LongType())),
-    T.StructField("values", T.ArrayType(T.LongType())), T.StructField("goals", T.ArrayType(T.LongType())),
-    T.StructField("assists", T.ArrayType(T.LongType())), T.StructField("minutes", T.ArrayType(T.LongType())),
-])
-
-
-def prepare(rows: DataFrame) -> DataFrame:
-    """The few columns the totals need, plus the delivery order keys."""
-    clean = clean_match_rows(rows)
-    return clean.select(
-        "player_id", "match_id",
-        ntz_to_micros("ingested_at").alias("ingested_us"),
-        "goals", "assists", "minutes_played", "market_value_eur")
-
-
-def _nz(v):
-    return None if v is None or pd.isna(v) else int(v)
-
-
-LOWEST = -(2 ** 63)
-
-
-def _rank(v):
-    """Sort key of a nullable count: NULL sorts below every value (NULLs last, descending)."""
-    return LOWEST if v is None else v
 
+from touchline.operators.aggregate import zero_sum
+from touchline.plans.players import DELIVERY_TIEBREAK
+from touchline.streaming.sinks import batch_writer, merge_log
 
-def update_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    current: dict[int, tuple] = {}
-    if state.exists:
-        m, ing, mv, g, a, mins = state.get
-        current = {int(k): (int(i), vv, gg, aa, mm) for k, i, vv, gg, aa, mm in zip(m, ing, mv, g, a, mins)}
+MATCH = ["player_id", "match_id"]
 
-    def order(d):
-        return (d[0], _rank(d[4]), _rank(d[2]), _rank(d[1]), _rank(d[3]))
 
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            mid = int(row.match_id)
-            cand = (int(row.ingested_us), _nz(row.market_value_eur), _nz(row.goals), _nz(row.assists),
-                    _nz(row.minutes_played))
-            held = current.get(mid)
-            if held is None or order(cand) > order(held):
-                current[mid] = cand
-    mids = sorted(current)
-    vals = [current[k] for k in mids]
-    state.update((mids, [v[0] for v in vals], [v[1] for v in vals], [v[2] for v in vals],
-                  [v[3] for v in vals], [v[4] for v in vals]))
-    yield pd.DataFrame({
-        "player_id": [int(key[0])], "matches_played": [len(mids)],
-        "goals": [sum(v[2] or 0 for v in vals)], "assists": [sum(v[3] or 0 for v in vals)],
-        "minutes_played": [sum(v[4] or 0 for v in vals)],
-        "last_ingested_us": [max(v[0] for v in vals)],
-    })
+def latest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """One row per player and match; a missing value loses to any other."""
+    return deliveries.groupBy(*MATCH).agg(F.max("delivery").alias("delivery"))
 
 
 def start_player_totals(stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start the upsert stream: match rows in, per-batch player totals out."""
-    ship_library(stream.sparkSession)
-    totals = prepare(stream).groupBy("player_id").applyInPandasWithState(
-        update_totals, TOTALS, STATE, "update", GroupStateTimeout.NoTimeout)
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        batch_writer(root, "player_totals"))
+    """Start the upsert stream: match rows in, the latest delivery of each match out."""
+    deliveries = stream.select(*MATCH, F.struct("ingested_at", *DELIVERY_TIEBREAK).alias("delivery"))
+    writer = deliveries.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        batch_writer(root, "match_deliveries", latest_deliveries))
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
 def player_totals(spark: SparkSession, root: str) -> DataFrame:
-    """The current totals table: per player, the totals of the latest batch that touched it."""
-    log = read_log(spark, root, "player_totals")
-    if log is None:
+    """The current totals table: one row per player over the batches so far."""
+    matches = merge_log(spark, root, "match_deliveries", latest_deliveries)
+    if matches is None:
         return spark.createDataFrame([], "player_id long, matches_played long, goals long, assists long, "
                                          "minutes_played long, last_ingested_at timestamp_ntz")
-    folded = fold_latest(log, ["player_id"])
-    return folded.select("player_id", "matches_played", "goals", "assists", "minutes_played",
-                         micros_to_ntz("last_ingested_us").alias("last_ingested_at"))
+    return matches.select("player_id", "delivery.*").groupBy("player_id").agg(
+        F.count(F.lit(1)).alias("matches_played"),
+        *[zero_sum(c).alias(c) for c in ("goals", "assists", "minutes_played")],
+        F.max("ingested_at").alias("last_ingested_at"))
