@@ -188,9 +188,11 @@ def test_simhash_groups_equal_brute_force(spark, docs, none):
     near = np.bitwise_count(bits[:, None] ^ bits) <= 4
     root = simhash.local_roots(len(bits), *np.nonzero(near))
     table = spark.createDataFrame([(int(b),) for b in bits.view(np.int64)], "bits long")
-    found = {r.node: r.root for r in components.connected_components(simhash.links(table)).collect()}
-    got = [found.get(int(b), int(b)) for b in bits.view(np.int64)]
-    assert len(set(zip(got, root.tolist()))) == len(set(got)) == len(set(root.tolist()))
+    for long_list in (1024, 3):  # 3: nearly all posting lists are divided
+        links = simhash.links(table, long_list=long_list)
+        found = {r.node: r.root for r in components.connected_components(links).collect()}
+        got = [found.get(int(b), int(b)) for b in bits.view(np.int64)]
+        assert len(set(zip(got, root.tolist()))) == len(set(got)) == len(set(root.tolist()))
 
 
 def test_dropping_near_duplicates_keeps_one_row_of_each_group(spark):

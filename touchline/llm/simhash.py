@@ -7,12 +7,13 @@ chosen so that any two with that many shared bytes meet in some posting list.
 In a list, shared bytes are tallied for each pair, pairs that reach the
 guaranteed minimum are kept, and their differing bits are counted.  A list
 leaves one link for each member at most: members linked to each other hang on
-the smallest of them.
+the smallest of them.  A long list is divided by one more byte position, which
+any pair to be linked shares as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -109,21 +110,40 @@ def _links_in_lists(keys: np.ndarray, bits: np.ndarray, distance: int) -> tuple[
     return bits[linked].view(np.int64), bits[root[linked]].view(np.int64)
 
 
-def links(bits: DataFrame, distance: int = 4, width: int = 3) -> DataFrame:
+def byte_mask(positions: Iterable[int]) -> int:
+    """The bits of the bytes at ``positions``, as a signed long."""
+    mask = sum(0xFF << 8 * p for p in positions)
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def divide_long_lists(posted: DataFrame, sets: list[tuple[int, ...]], long_list: int) -> DataFrame:
+    """``posted`` with every list of over ``long_list`` members divided by each byte outside its own positions."""
+    many = materialize(posted.groupBy("key").count().where(F.col("count") > long_list)
+                       .select("key", F.lit(True).alias("long")), "long-lists")
+    others = F.array(*(F.array(*(F.lit(byte_mask([p])).cast("long") for p in range(8) if p not in s)) for s in sets))
+    divided = F.transform(F.get(others, "nth"), lambda byte: F.xxhash64("key", byte, F.col("bits").bitwiseAND(byte)))
+    return posted.join(many, "key", "left").select(
+        F.explode(F.when(F.col("long"), divided).otherwise(F.array("key"))).alias("key"), "bits")
+
+
+def links(bits: DataFrame, distance: int = 4, width: int = 3, long_list: int = 1024) -> DataFrame:
     """Links ``a``, ``b`` that join all fingerprints within ``distance`` bits, for distinct ``bits``.
 
     Not every such pair has a row of its own, but a chain of rows joins it.
+    Posting lists of over ``long_list`` members are divided where pairs are sure
+    to share more than ``width`` bytes; the links join the same fingerprints.
     """
     if not 0 <= distance <= 8 - width:
         raise ValueError(f"{width} shared bytes are sure only up to {8 - width} differing bits")
     ship_library(bits.sparkSession)
     sets = posting_positions(8 - distance, width)
 
-    def key(nth: int, positions: tuple[int, ...]):
-        mask = sum(0xFF << 8 * p for p in positions)
-        return F.xxhash64(F.lit(nth), F.col("bits").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask)))
-
-    posted = bits.select(F.explode(F.array(*(key(i, p) for i, p in enumerate(sets)))).alias("key"), "bits")
+    keys = (F.struct(F.xxhash64(F.lit(i), F.col("bits").bitwiseAND(F.lit(byte_mask(p)))).alias("key"), F.lit(i).alias("nth"))
+            for i, p in enumerate(sets))
+    posted = bits.select(F.inline(F.array(*keys)), "bits")
+    if width < 8 - distance:
+        posted = divide_long_lists(posted, sets, long_list)
+    posted = posted.select("key", "bits")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, values = np.zeros(0, np.int64), np.zeros(0, np.uint64)
