@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from touchline.session import ship_library
 from touchline.sources.store import materialize
 
-BLOCK = "dims int, ids binary, vectors binary"
+BLOCK = "dims int, ids binary, vectors binary, longest double"
 
 
 def blocks(vectors: DataFrame, rows: int) -> DataFrame:
-    """``id`` and ``vector`` (array of long) as matrices of up to ``rows`` vectors, longest first."""
+    """``id`` and ``vector`` (array of long) as matrices of up to ``rows`` vectors, longest first.
+
+    ``longest`` is the greatest length in a matrix.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, tuple[list, list]] = {}
 
@@ -32,8 +35,9 @@ def blocks(vectors: DataFrame, rows: int) -> DataFrame:
             ids, values = held.pop(dims)
             return pa.RecordBatch.from_arrays(
                 [pa.array([dims], pa.int32()), pa.array([np.array(ids, "<i8").tobytes()], pa.binary()),
-                 pa.array([np.concatenate(values).astype("<i8").tobytes()], pa.binary())],
-                names=["dims", "ids", "vectors"])
+                 pa.array([np.concatenate(values).astype("<i8").tobytes()], pa.binary()),
+                 pa.array([np.sqrt((values[0].astype(float) ** 2).sum())], pa.float64())],
+                names=["dims", "ids", "vectors", "longest"])
 
         for b in batches:
             for key, vector in zip(b.column(0).to_pylist(), b.column(1)):
@@ -129,24 +133,32 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, rows: int = 4096)
         "q_dims", "q_ids", "q_vectors", "sample.*")
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A first k-th score of each query, from one block of the vectors searched."""
+        """A first k-th score of each query, from one block of the vectors searched.
+
+        ``need`` is the length below which no vector reaches it for any query of the block.
+        """
         for b in batches:
             for dims, ids, data, *sample in zip(*(c.to_pylist() for c in b.columns)):
                 keys, values = _matrix(ids, data, dims)
                 bucket = Bucket(*_matrix(*sample, dims))
                 floor = [found[-1][0] if len(found := bucket.search(i, q, k, -np.inf)) == k else -np.inf
                          for i, q in zip(keys.tolist(), values)]
+                floor = np.array(floor, "<f8")
+                sizes = np.sqrt((values.astype(float) ** 2).sum(1))
+                need = np.where(floor > 0, floor / np.maximum(sizes, 1e-300), 0).min()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x], t) for x, t in ((dims, pa.int32()), (ids, pa.binary()), (data, pa.binary()),
-                                                   (np.array(floor, "<f8").tobytes(), pa.binary()))],
-                    names=["q_dims", "q_ids", "q_vectors", "floor"])
+                                                   (floor.tobytes(), pa.binary()), (need, pa.float64()))],
+                    names=["q_dims", "q_ids", "q_vectors", "floor", "need"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = bucket = None
         for b in batches:
-            for q_dims, q_ids, q_data, floor, dims, ids, data in zip(*(c.to_pylist() for c in b.columns)):
+            for dims, ids, data, q_dims, q_ids, q_data, floor in zip(*(c.to_pylist() for c in b.columns)):
                 if dims != q_dims:
                     continue
-                bucket = Bucket(*_matrix(ids, data, dims))
+                if held != (ids, data):  # blocks of queries follow one another for the same bucket
+                    held, bucket = (ids, data), Bucket(*_matrix(ids, data, dims))
                 found = [(int(q), i, s)
                          for q, v, least in zip(*_matrix(q_ids, q_data, dims), np.frombuffer(floor, "<f8"))
                          for s, i in bucket.search(q, v, k, least)]
@@ -154,9 +166,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, rows: int = 4096)
                     [pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], [], []))],
                     names=["query_id", "vec_id", "score"])
 
-    seeded = materialize(asked.mapInArrow(seed, "q_dims int, q_ids binary, q_vectors binary, floor binary"), "queries")
-    # Blocks of queries meet blocks of vectors: a few rows on either side.
-    found = seeded.crossJoin(buckets).mapInArrow(search, "query_id long, vec_id long, score long")
+    seeded = materialize(asked.mapInArrow(seed, "q_dims int, q_ids binary, q_vectors binary, floor binary, need double"),
+                         "queries")
+    # Blocks of vectors meet the blocks of queries that they are long enough for: a few rows on either side.
+    met = buckets.join(seeded, F.col("longest") * (1 + 1e-9) >= F.col("need"))
+    found = met.drop("longest", "need").mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
