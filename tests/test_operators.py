@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import money_label, percent_label, round_even, row_mean, safe_ratio
 from touchline.operators.aggregate import spec_rollup, table_scalar
+from touchline.operators.models import coefficients_frame, fit_linear
 from touchline.operators.quality import exact_quantiles, key_audit, null_profile, orphan_rows
 from touchline.operators.ranking import best_per_group, preview_rows, top_n_per_group
 
@@ -85,3 +87,12 @@ def test_null_profile_counts_nan(spark):
     got = {r.column_name: (r.null_count, r.null_pct) for r in null_profile(df).collect()}
     assert got == {"a": (1, 50.0), "b": (1, 50.0), "c": (0, 0.0)}
     assert {r.column_name for r in null_profile(df, nonzero_only=True).collect()} == {"a", "b"}
+
+
+def test_coefficients_carry_their_names_and_recover_the_line(spark):
+    # Made-up points on y = 3 + 2a - 5b.
+    rows = [(float(a), float(b), 3.0 + 2 * a - 5 * b) for a in range(6) for b in range(4)]
+    model = fit_linear(spark.createDataFrame(rows, "a double, b double, y double"), ["a", "b"], "y")
+    found = {r.term: r.coefficient for r in coefficients_frame(spark, model, ["a", "b"]).collect()}
+    assert found.pop("a") == pytest.approx(2) and found.pop("b") == pytest.approx(-5)
+    assert list(found.values()) == [pytest.approx(3)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.ranking import within_group_percentiles
 from touchline.plans import players as P
+from touchline.sources.tables import read_table
 
 from oracle import assert_same_rows, duckdb_over
 
@@ -65,3 +66,15 @@ def test_best_player_skips_null_team_and_score(spark, odd_dir):
     out = P.team_best_player(spark, odd_dir)
     assert out.where(F.col("team").isNull() | F.col("value_score").isNull()).count() == 0
     assert out.count() == out.select("team").distinct().count()
+
+
+def test_approximate_distinct_counts_are_close(spark, sf001):
+    exact = {r.team: r for r in read_table(spark, sf001, "player_match_stats").groupBy("team").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("player_id").alias("players"),
+        F.countDistinct("match_id").alias("matches")).collect() if r.team is not None}
+    found = P.distinct_players_approx(spark, sf001).collect()
+    assert {r.team for r in found} == set(exact)
+    for r in found:
+        assert r["rows"] == exact[r.team]["rows"]
+        for c in ("players", "matches"):
+            assert abs(r[c] - exact[r.team][c]) <= max(2, 0.1 * exact[r.team][c])
