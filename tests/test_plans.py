@@ -26,6 +26,14 @@ def test_latest_delivery_is_limited_before_the_shuffle(spark, sf001):
     assert plan.index("Exchange hashpartitioning(player_id") < plan.rindex("WindowGroupLimit")
 
 
+def test_players_are_summed_where_their_current_rows_were_chosen(spark, sf001):
+    lines = plan_of(P.rated_players(read_table(spark, sf001, "player_match_stats"))).splitlines()
+    steps = [line.lstrip(" +-:").split("(")[0].split(" ")[0] for line in lines]
+    # Match rows are moved and sorted once; what is moved after that are sums per player.
+    assert [s for s in steps if s in ("Exchange", "Sort", "SortAggregate", "FileScan")] == [
+        "SortAggregate", "Sort", "Exchange", "SortAggregate", "Sort", "Exchange", "FileScan"]
+
+
 def test_team_sums_read_only_what_they_add_up(spark, sf001):
     assert columns_read(P.team_totals(spark, sf001)) == [{"team", *P.TEAM_TOTAL_STATS, "pass_accuracy", "save_percentage"}]
     goals = P.read_current_match_rows(spark, sf001).groupBy("team").sum("goals")

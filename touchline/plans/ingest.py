@@ -2,7 +2,7 @@
 one published current row per player and match.
 
 Validation is a column expression evaluated where the rows are read; the
-current row per key is chosen with a partial group limit before the shuffle.
+current row per key is chosen in ranges of player and match.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.plans.players import current_match_rows
+from touchline.plans.players import by_player_and_match, current_match_rows
 from touchline.sources.store import input_version, publish, read_published
 from touchline.sources.tables import read_table, table_path
 from touchline.session import work_dir
@@ -38,7 +38,7 @@ def current_accepted(validated: DataFrame) -> DataFrame:
     """Accepted rows, exact repeats once, the latest delivery per (player_id, match_id)."""
     accepted = validated.where(F.col("reject_reason").isNull()).drop("reject_reason")
     # Latest delivery wins; the raw values are kept as delivered (no cleaning).
-    return current_match_rows(accepted, clean=False)
+    return current_match_rows(by_player_and_match(accepted), clean=False)
 
 
 def accepted_current_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The grain hierarchy is player-match → player → team.  Three tables are written
 once per input version and then read by every analysis, each taking only the
-columns it needs: the current match rows, the players with their rates, and the
-scored players.
+columns it needs: the current match rows (for teams), the players with their
+rates, and the scored players.
 """
 
 from __future__ import annotations
@@ -56,6 +56,16 @@ def current_match_rows(raw: DataFrame, clean: bool = True) -> DataFrame:
     return latest_per_key(rows, ["player_id", "match_id"], [*delivery_order(), whole_row])
 
 
+def by_player_and_match(rows: DataFrame) -> DataFrame:
+    """``rows`` spread over tasks in ranges of player and match.
+
+    Choosing current rows then sorts them once, in even parts, and a player's
+    rows come out next to each other, so that sums per player are nearly
+    complete before they are shuffled.
+    """
+    return rows.repartitionByRange("player_id", "match_id")
+
+
 def player_table(spark: SparkSession, base: str, name: str, make: Callable[[], DataFrame]) -> DataFrame:
     """A table made from the match rows alone, written once per version of them."""
     version = input_version(spark, [table_path(base, "player_match_stats")])
@@ -64,8 +74,8 @@ def player_table(spark: SparkSession, base: str, name: str, make: Callable[[], D
 
 def read_current_match_rows(spark: SparkSession, base: str) -> DataFrame:
     """The current match rows; choosing them takes whole rows, reading them only the columns asked for."""
-    return player_table(spark, base, "current_match_rows",
-                        lambda: current_match_rows(read_table(spark, base, "player_match_stats")))
+    return player_table(spark, base, "current_match_rows", lambda: current_match_rows(
+        by_player_and_match(read_table(spark, base, "player_match_stats"))))
 
 
 def match_order() -> Column:
@@ -113,9 +123,14 @@ def per90_rates(players: DataFrame) -> DataFrame:
     return players.withColumns(rates)
 
 
+def rated_players(raw: DataFrame) -> DataFrame:
+    """Delivered match rows → players with rates, in one pass that moves match rows only once."""
+    return per90_rates(rollup_players(current_match_rows(by_player_and_match(raw))))
+
+
 def players_with_rates(spark: SparkSession, base: str) -> DataFrame:
     return player_table(spark, base, "rated_players",
-                        lambda: per90_rates(rollup_players(read_current_match_rows(spark, base))))
+                        lambda: rated_players(read_table(spark, base, "player_match_stats")))
 
 
 # ------------------------------------------------------------------ scoring
