@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import money_label, percent_label, round_even, row_mean, safe_ratio
 from touchline.operators.aggregate import spec_rollup, table_scalar
-from touchline.operators.models import coefficients_frame, fit_linear
+from touchline.operators.models import RandomForestRegressor, coefficients_frame, fit_forest, fit_linear
 from touchline.operators.quality import exact_quantiles, key_audit, null_profile, orphan_rows
 from touchline.operators.ranking import best_per_group, preview_rows, top_n_per_group
 
@@ -96,3 +96,11 @@ def test_coefficients_carry_their_names_and_recover_the_line(spark):
     found = {r.term: r.coefficient for r in coefficients_frame(spark, model, ["a", "b"]).collect()}
     assert found.pop("a") == pytest.approx(2) and found.pop("b") == pytest.approx(-5)
     assert list(found.values()) == [pytest.approx(3)]
+
+
+def test_forest_trains_on_no_more_partitions_than_tasks_run_at_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, rows: seen.append((rows.rdd.getNumPartitions(), rows.count())))
+    most = spark.sparkContext.defaultParallelism
+    fit_forest(spark.range(500).selectExpr("id / 7 AS a", "id * 2.0D AS y").repartition(5 * most), ["a"], "y")
+    assert seen == [(most, 500)]

@@ -49,10 +49,15 @@ def fit_linear(train: DataFrame, features: Sequence[str], label: str) -> LinearR
 
 def fit_forest(train: DataFrame, features: Sequence[str], label: str, trees: int = 300, depth: int = 8,
                seed: int = 42) -> RandomForestRegressionModel:
-    """Regression forest considering every feature at each split."""
+    """Regression forest considering every feature at each split.
+
+    Every partition of the training rows sends its own histograms of all nodes
+    at each level, however few rows it has, so there are no more partitions
+    than tasks that run at once.
+    """
     rf = RandomForestRegressor(featuresCol=FEATURES_COL, labelCol=label, numTrees=trees, maxDepth=depth,
                                featureSubsetStrategy="all", seed=seed)
-    return rf.fit(assemble(train, features))
+    return rf.fit(assemble(train, features).coalesce(train.sparkSession.sparkContext.defaultParallelism))
 
 
 def predict(model, df: DataFrame, features: Sequence[str], out: str = "prediction") -> DataFrame:
