@@ -171,6 +171,28 @@ def test_repeats_equal_brute_force(spark, docs, none, length):
     assert suffix_dedup.repeats(none).count() == 0
 
 
+@pytest.mark.parametrize("size", [230, 900])
+def test_a_passage_in_many_texts_is_compared_in_parts(spark, size):
+    rng = random.Random(size)
+    passage = "".join(rng.choices("abcdefgh ", k=size))
+    # Made up for this test: one passage between texts of which some agree for a while.
+    ends = ["".join(rng.choices("ijklmnop ", k=600)) for _ in range(4)]
+    texts = [rng.choice(ends)[rng.randint(0, 500):] + passage + rng.choice(ends)[:rng.randint(0, 500)] for _ in range(60)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    seen = Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
+    kept = {}
+    for key, t in enumerate(texts):
+        gone = {j for i in range(len(t) - 399) if seen[t[i:i + 400]] > 1 for j in range(i, i + 400)}
+        kept[key] = "".join(c for j, c in enumerate(t) if j not in gone).encode()
+    assert {r.row.doc_id: bytes(r.kept) for r in suffix_dedup.repeats(table, together=3).collect()} == kept
+
+
+def test_texts_without_passages_take_one_python_step(docs):
+    plan = suffix_dedup.drop_repeats(docs)._jdf.queryExecution().optimizedPlan()
+    above = plan.toString().split("Join")[0]  # what follows once texts and their repeats are together
+    assert above.count("MapInArrow") == 1
+
+
 def test_simhash_groups_equal_brute_force(spark, docs, none):
     def slow(t):
         words = re.findall(r"[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
