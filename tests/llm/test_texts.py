@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from touchline.llm import (
     byte_bpe, components, exact_dedup, language, packing, quality, simhash, suffix_array, suffix_dedup,
     token_files, top_k, toxicity,
@@ -187,6 +188,32 @@ def test_a_passage_in_many_texts_is_compared_in_parts(spark, size):
     assert {r.row.doc_id: bytes(r.kept) for r in suffix_dedup.repeats(table, together=3).collect()} == kept
 
 
+def test_passages_of_many_short_words_are_removed(spark, docs):
+    rng = random.Random(4)
+
+    def prose(n):
+        return ["".join(rng.choices("abcdefghé", k=rng.randint(1, 8))) for _ in range(n)]
+
+    # Made up for this test: passages of 49 to 60 words, under 400 bytes, between words of their own.
+    passages = [prose(n) for n in (49, 50, 51, 60)]
+    texts = [prose(rng.randint(0, 90)) + rng.choice(passages) + prose(rng.randint(0, 90)) for _ in range(30)]
+    texts += [["a"] * 70, ["b"] * 50, prose(20) + passages[3][5:57], []]
+    seen = Counter(tuple(t[i:i + 50]) for t in texts for i in range(len(t) - 49))
+    kept = {}
+    for key, t in enumerate(texts):
+        gone = {j for i in range(len(t) - 49) if seen[tuple(t[i:i + 50])] > 1 for j in range(i, i + 50)}
+        kept[key] = [w for j, w in enumerate(t) if j not in gone]
+    rows = [(i, "".join(w + rng.choice([" ", "\n", " \t"]) for w in t)) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert all(len(" ".join(p).encode()) < 400 for p in passages)
+    for together in (suffix_dedup.TOGETHER, 3):
+        found = suffix_dedup.repeats(table, words=50, together=together, decoded=True).collect()
+        assert {r.row.doc_id: r.kept.split() for r in found} == kept
+    stage = dict(corpus_pipeline.STAGES)["repeated passages"]
+    assert {r.doc_id: r.text.split() for r in stage(spark, table, "").collect()} == kept
+    assert stage(spark, docs, "").count() == len(TEXTS)
+
+
 def test_texts_without_passages_take_one_python_step(docs):
     plan = suffix_dedup.drop_repeats(docs)._jdf.queryExecution().optimizedPlan()
     above = plan.toString().split("Join")[0]  # what follows once texts and their repeats are together
